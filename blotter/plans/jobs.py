@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, reports
-from blotter.plans.tables import raw_areas, raw_incidents
+from blotter.operators import cleaning, linkage, reports, sketches, updates
+from blotter.plans.tables import incident_updates, raw_areas, raw_incidents
 from blotter.plans.workspace import run_folder
 
 
@@ -160,3 +160,35 @@ lowest_homicide_districts = _report(reports.lowest_homicide_districts)
 highest_homicide_districts = _report(reports.highest_homicide_districts)
 lowest_homicide_communities = _report(reports.lowest_homicide_communities)
 highest_homicide_communities = _report(reports.highest_homicide_communities)
+
+
+# Sketches
+
+approx_distinct_locations = _report(sketches.approx_distinct_locations)
+approx_distinct_cases_per_year = _report(sketches.approx_distinct_cases_per_year)
+approx_daily_count_quantiles_by_district = _report(sketches.approx_daily_count_quantiles_by_district)
+heavy_hitter_locations = _report(sketches.heavy_hitter_locations)
+
+
+# Correction feed
+
+def apply_incident_updates(spark, tables_dir):
+    """Merge the correction feed into the incident state and store it keyed by id."""
+    state = updates.apply_incident_updates(_clean(spark, tables_dir, dedupe=True), incident_updates(spark, tables_dir))
+    path = run_folder(spark, "incident_state")
+    state.repartition("id").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*updates.STATE_COLUMNS)
+
+
+def orphan_updates(spark, tables_dir):
+    """Store correction messages naming no known incident in a quarantine table."""
+    orphans = updates.orphan_updates(_clean(spark, tables_dir, dedupe=True), incident_updates(spark, tables_dir))
+    path = run_folder(spark, "orphan_updates")
+    orphans.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*orphans.columns)
+
+
+# Case linkage
+
+def case_linked_incident_groups(spark, tables_dir):
+    return linkage.case_linked_incident_groups(raw_incidents(spark, tables_dir))
