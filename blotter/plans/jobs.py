@@ -13,8 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, linkage, reports, sketches, updates
-from blotter.plans.tables import incident_updates, raw_areas, raw_incidents
+from blotter.plans.tables import (
+    INCIDENT_REPORTS,
+    INCIDENT_UPDATES,
+    incident_updates,
+    raw_areas,
+    raw_incidents,
+    table_files,
+)
 from blotter.plans.workspace import run_folder
+from blotter.streaming import counts as stream_counts
+from blotter.streaming import updates as stream_updates
 
 
 def _clean(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFrame:
@@ -192,3 +201,49 @@ def orphan_updates(spark, tables_dir):
 
 def case_linked_incident_groups(spark, tables_dir):
     return linkage.case_linked_incident_groups(raw_incidents(spark, tables_dir))
+
+
+# Streams
+
+def _stream_counts(spark, tables_dir, name, count, keys, dedupe=False):
+    source = table_files(tables_dir, INCIDENT_REPORTS)
+    schema = raw_incidents(spark, tables_dir).schema
+    folder = run_folder(spark, name)
+    raw = stream_counts.raw_stream(spark, source, schema)
+    return stream_counts.streaming_counts(
+        raw, raw_areas(spark, tables_dir), count, keys, f"{folder}/table", f"{folder}/checkpoint", dedupe=dedupe
+    )
+
+
+def streaming_incidents_per_year(spark, tables_dir):
+    return _stream_counts(spark, tables_dir, "streaming_incidents_per_year", stream_counts.yearly_counts, ["year"])
+
+
+def streaming_location_counts(spark, tables_dir):
+    return _stream_counts(
+        spark, tables_dir, "streaming_location_counts", stream_counts.location_counts, ["location_description"]
+    )
+
+
+def streaming_daily_counts_by_district(spark, tables_dir):
+    return _stream_counts(
+        spark, tables_dir, "streaming_daily_counts_by_district", stream_counts.daily_district_counts,
+        ["district", "incident_date"],
+    )
+
+
+def streaming_deduplicated_yearly_counts(spark, tables_dir):
+    return _stream_counts(
+        spark, tables_dir, "streaming_deduplicated_yearly_counts", stream_counts.yearly_counts, ["year"], dedupe=True
+    )
+
+
+def stream_incident_updates(spark, tables_dir):
+    source = table_files(tables_dir, INCIDENT_UPDATES)
+    schema = incident_updates(spark, tables_dir).schema
+    folder = run_folder(spark, "stream_incident_updates")
+    feed = spark.readStream.schema(schema).parquet(source)
+    state = stream_updates.stream_incident_updates(
+        feed, _clean(spark, tables_dir, dedupe=True), f"{folder}/changes", f"{folder}/checkpoint"
+    )
+    return state.select(*updates.STATE_COLUMNS)

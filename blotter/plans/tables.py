@@ -30,3 +30,11 @@ def raw_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correction feed, one row per delivered message."""
     return read_named(spark, tables_dir, INCIDENT_UPDATES)
+
+
+def table_files(tables_dir: str, name: str) -> str:
+    """A file pattern matching the files of table ``name``, whether it is one file or a folder of parts.
+
+    File streams take a folder or a pattern, never a bare file.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet,{name}.parquet/*.parquet}}"

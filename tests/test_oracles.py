@@ -9,10 +9,11 @@ from __future__ import annotations
 import pytest
 
 from blotter.operators import cleaning_sql, reports_sql, updates_sql
+from blotter.streaming import counts_sql
 from blotter.plans import jobs
 from tests.conftest import data_dir, duck_over, duck_rows, spark_rows
 
-SQL_MODULES = (cleaning_sql, reports_sql, updates_sql)
+SQL_MODULES = (cleaning_sql, reports_sql, updates_sql, counts_sql)
 
 
 def reference_sql(name: str) -> str | None:
