@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import cleaning, linkage, reports, sketches, updates
+from blotter.operators import arrest_model, cleaning, forecast, hotspots, linkage, reports, sketches, updates
 from blotter.plans.tables import (
     INCIDENT_REPORTS,
     INCIDENT_UPDATES,
@@ -247,3 +247,19 @@ def stream_incident_updates(spark, tables_dir):
         feed, _clean(spark, tables_dir, dedupe=True), f"{folder}/changes", f"{folder}/checkpoint"
     )
     return state.select(*updates.STATE_COLUMNS)
+
+
+# Models
+
+def location_hotspot_clusters(spark, tables_dir):
+    return hotspots.location_hotspot_clusters(_clean(spark, tables_dir))
+
+
+def arrest_prediction(spark, tables_dir):
+    """Fit on the deduplicated clean table of 2002 to 2014, keep the model, score 2015 and 2016."""
+    clean = _clean(spark, tables_dir, dedupe=True)
+    return arrest_model.arrest_prediction(clean, run_folder(spark, "arrest_model"))
+
+
+def daily_incident_forecast(spark, tables_dir):
+    return forecast.daily_incident_forecast(_clean(spark, tables_dir))

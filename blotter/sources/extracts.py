@@ -32,12 +32,17 @@ AREA_COLUMNS = (
 _RENAMED_HEADERS = {"id": "id", "date": "date_text"}
 
 # CSV dialect of the exports: RFC 4180 quoting, quotes escaped by doubling.
+# An empty unquoted field is NULL and a quoted empty field ("") is the empty
+# string.  Spark turns any field equal to ``nullValue`` into NULL, and the
+# parser hands back ``nullValue`` for empty unquoted fields, so a character
+# that never occurs in text keeps the two apart.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "false",
     "mode": "PERMISSIVE",
+    "nullValue": "\u0000",
 }
 
 
