@@ -36,7 +36,10 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """Component label (smallest id, as a struct) of every id in an ``id, case_number`` edge list.
 
     Each round's labels are written as a reliable checkpoint, so the plan of a
-    round never grows with the number of rounds.
+    round never grows with the number of rounds.  Labels settle after at most
+    as many rounds as the longest chain of linked cases; ``max_rounds`` only
+    guards against a runaway loop, and reaching it is an error, never a
+    partial answer.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.where(F.col("case_number").isNotNull()).checkpoint()
@@ -50,8 +53,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         ).checkpoint()
         labels = step.drop("_moved")
         if step.where("_moved").limit(1).count() == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"case links did not settle within {max_rounds} rounds")
 
 
 def case_linked_incident_groups(raw: DataFrame) -> DataFrame:
