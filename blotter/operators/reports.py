@@ -51,11 +51,17 @@ def singleton_locations(df: DataFrame) -> DataFrame:
 def singleton_location_incidents(df: DataFrame) -> DataFrame:
     """The incidents at non-NULL place categories that occur exactly once.
 
-    A semi join against the grouped counts; the set of rare places is never
-    brought to the driver, however large it is.
+    One aggregation, no join: each place keeps its count and any one of its
+    rows, and a place counted once holds exactly that row.  Partial
+    aggregation keeps one row per place and task before the shuffle, so a
+    place holding a third of all incidents costs no more than a rare one, and
+    the clean table is never shuffled whole.
     """
-    rare = singleton_locations(df).where(F.col(LOCATION).isNotNull())
-    return df.join(rare, LOCATION, "left_semi").select(LOCATION, TYPE, "date_text", "case_number")
+    shown = (TYPE, "date_text", "case_number")
+    per_place = df.where(F.col(LOCATION).isNotNull()).groupBy(LOCATION).agg(
+        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*shown)).alias("_row")
+    )
+    return per_place.where(F.col("_n") == 1).select(LOCATION, *[F.col("_row").getField(c).alias(c) for c in shown])
 
 
 def top_locations(df: DataFrame, k: int = 10) -> DataFrame:
@@ -108,6 +114,17 @@ def arrest_ratio_per_community(df: DataFrame) -> DataFrame:
     return arrest_ratio(df, COMMUNITY)
 
 
+def arrest_ratio_per_hour(df: DataFrame) -> DataFrame:
+    """Truncated arrest percentage per hour of day ('00' to '23'; NULL for unreadable times), by non-NULL id."""
+    return arrest_ratio(df.withColumn("hour", hour_label(F.col("ts"))), "hour").orderBy(F.col("hour").asc_nulls_last())
+
+
+def domestic_ratio_per_year(df: DataFrame) -> DataFrame:
+    """Truncated percentage of each year's incidents flagged domestic ('true' in any case), counting rows."""
+    flagged = df.withColumn("_domestic", F.lower(F.col("domestic")) == F.lit("true")).withColumn("_row", F.lit(1))
+    return conditional_rate(flagged, "year", "_domestic", "_row", name="domestic_ratio").orderBy("year")
+
+
 def incidents_per_district_year(df: DataFrame) -> DataFrame:
     return grouped_count(df, ["district", "year"])
 

@@ -65,6 +65,18 @@ ARREST_RATIO_PER_DISTRICT_SQL = _arrest_ratio_sql("district")
 ARREST_RATIO_PER_TYPE_SQL = _arrest_ratio_sql("primary_type")
 ARREST_RATIO_PER_COMMUNITY_SQL = _arrest_ratio_sql("community_description")
 
+ARREST_RATIO_PER_HOUR_SQL = _C + f"""
+SELECT a.hour, CAST(trunc(a.hits::DOUBLE / NULLIF(t.total, 0) * 100) AS INTEGER) AS arrest_ratio
+FROM (SELECT {_HOUR} AS hour, count(id) AS hits FROM clean WHERE arrest GROUP BY 1) a
+JOIN (SELECT {_HOUR} AS hour, count(id) AS total FROM clean GROUP BY 1) t ON a.hour IS NOT DISTINCT FROM t.hour
+"""
+
+DOMESTIC_RATIO_PER_YEAR_SQL = _C + """
+SELECT d.year, CAST(trunc(d.hits::DOUBLE / t.total * 100) AS INTEGER) AS domestic_ratio
+FROM (SELECT year, count(*) AS hits FROM clean WHERE lower(domestic) = 'true' GROUP BY year) d
+JOIN (SELECT year, count(*) AS total FROM clean GROUP BY year) t ON d.year = t.year
+"""
+
 INCIDENTS_PER_DISTRICT_YEAR_SQL = _C + """
 SELECT district, year, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY district, year
 """

@@ -32,6 +32,8 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "arrest_ratio_per_district": reports.arrest_ratio_per_district,
     "arrest_ratio_per_type": reports.arrest_ratio_per_type,
     "arrest_ratio_per_community": reports.arrest_ratio_per_community,
+    "arrest_ratio_per_hour": reports.arrest_ratio_per_hour,
+    "domestic_ratio_per_year": reports.domestic_ratio_per_year,
     "incidents_per_district_year": reports.incidents_per_district_year,
     "incidents_per_type_year": reports.incidents_per_type_year,
     "homicides_per_community_year": reports.homicides_per_community_year,

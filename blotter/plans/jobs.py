@@ -148,6 +148,8 @@ arrest_ratio_per_year = _report(reports.arrest_ratio_per_year)
 arrest_ratio_per_district = _report(reports.arrest_ratio_per_district)
 arrest_ratio_per_type = _report(reports.arrest_ratio_per_type)
 arrest_ratio_per_community = _report(reports.arrest_ratio_per_community)
+arrest_ratio_per_hour = _report(reports.arrest_ratio_per_hour)
+domestic_ratio_per_year = _report(reports.domestic_ratio_per_year)
 incidents_per_district_year = _report(reports.incidents_per_district_year)
 incidents_per_type_year = _report(reports.incidents_per_type_year)
 homicides_per_community_year = _report(reports.homicides_per_community_year)
