@@ -16,19 +16,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.plans.workspace import stored
+
 FIRST_TRAIN_YEAR = 2002
 LAST_TRAIN_YEAR = 2014
 SCORE_YEARS = (2015, 2016)
 
 CATEGORICAL = ("primary_type", "location_description", "district", "community_area", "hour", "weekday", "domestic",
                "type_place")
-HASH_BUCKETS = 1 << 18
+HASH_BUCKETS = 1 << 16
 
 
 def arrest_features(df: DataFrame) -> DataFrame:
-    """The model's inputs; every other column of ``df`` is dropped except ``id`` and ``arrest``."""
+    """The model's inputs; every other column of ``df`` is dropped except ``id``, ``year`` and ``arrest``."""
     return df.select(
         "id",
+        "year",
         "arrest",
         F.coalesce(F.col("primary_type"), F.lit("")).alias("primary_type"),
         F.coalesce(F.col("location_description"), F.lit("")).alias("location_description"),
@@ -43,39 +46,46 @@ def arrest_features(df: DataFrame) -> DataFrame:
     )
 
 
-def arrest_pipeline(buckets: int = HASH_BUCKETS, reg: float = 1e-4) -> Pipeline:
+def arrest_pipeline(buckets: int = HASH_BUCKETS, reg: float = 1e-4, max_iter: int = 30) -> Pipeline:
     hasher = FeatureHasher(
         inputCols=[*CATEGORICAL, "year_offset"], categoricalCols=list(CATEGORICAL),
         outputCol="features", numFeatures=buckets,
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)
     return Pipeline(stages=[hasher, model])
 
 
-def training_rows(clean: DataFrame, first: int = FIRST_TRAIN_YEAR, last: int = LAST_TRAIN_YEAR) -> DataFrame:
-    """Incidents of ``first`` to ``last`` with a known arrest flag, labelled 1.0 / 0.0."""
-    rows = clean.where(F.col("year").between(first, last) & F.col("arrest").isNotNull())
-    return arrest_features(rows).withColumn("label", F.col("arrest").cast("double"))
+def training_rows(features: DataFrame, first: int = FIRST_TRAIN_YEAR, last: int = LAST_TRAIN_YEAR) -> DataFrame:
+    """Feature rows of ``first`` to ``last`` with a known arrest flag, labelled 1.0 / 0.0."""
+    rows = features.where(F.col("year").between(first, last) & F.col("arrest").isNotNull())
+    return rows.withColumn("label", F.col("arrest").cast("double"))
 
 
-def fit_arrest_model(clean: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on the training years of ``clean`` and save the model at ``model_path``."""
-    model = arrest_pipeline().fit(training_rows(clean))
+def fit_arrest_model(features: DataFrame, model_path: str) -> PipelineModel:
+    """Fit on the training years of ``features`` and save the model at ``model_path``."""
+    model = arrest_pipeline().fit(training_rows(features))
     model.write().save(model_path)
     return model
 
 
-def score_arrests(model: PipelineModel, clean: DataFrame, years=SCORE_YEARS) -> DataFrame:
-    """``id, p_arrest`` for each distinct non-NULL id among incidents of ``years``.
+def score_arrests(model: PipelineModel, features: DataFrame, years=SCORE_YEARS) -> DataFrame:
+    """``id, p_arrest`` for each distinct non-NULL id among feature rows of ``years``.
 
     Copies of one id carry equal inputs, so one copy per id is scored.
     """
-    rows = clean.where(F.col("year").isin(*years) & F.col("id").isNotNull()).dropDuplicates(["id"])
-    scored = model.transform(arrest_features(rows))
+    rows = features.where(F.col("year").isin(*years) & F.col("id").isNotNull()).dropDuplicates(["id"])
+    scored = model.transform(rows)
     return scored.select("id", vector_to_array("probability")[1].alias("p_arrest"))
 
 
 def arrest_prediction(clean: DataFrame, model_path: str) -> DataFrame:
-    """Fit on 2002 to 2014, save the model, and score 2015 and 2016 with the saved model."""
-    fit_arrest_model(clean, model_path)
-    return score_arrests(PipelineModel.load(model_path), clean)
+    """Fit on 2002 to 2014, save the model, and score 2015 and 2016 with the saved model.
+
+    The feature rows of all years are written once under the session's
+    checkpoint folder, so fitting and scoring share one pass over the clean
+    table and a lost executor recomputes from the stored rows.
+    """
+    years = (FIRST_TRAIN_YEAR, max(LAST_TRAIN_YEAR, *SCORE_YEARS))
+    features = stored(arrest_features(clean.where(F.col("year").between(*years))), "arrest_features")
+    fit_arrest_model(features, model_path)
+    return score_arrests(PipelineModel.load(model_path), features)

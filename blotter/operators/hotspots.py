@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.plans.workspace import stored
+
 HOTSPOTS = 10
 SEED = 42
 
@@ -47,8 +49,10 @@ def location_hotspot_clusters(df: DataFrame, k: int = HOTSPOTS, seed: int = SEED
 
     The centre is the mean of the cluster's points, which is the fitted centre
     once k-means has converged.  Incidents without coordinates are not placed.
+    The coordinates are written once under the session's checkpoint folder;
+    fitting and assignment both read that copy.
     """
-    located = located_incidents(df)
+    located = stored(located_incidents(df), "hotspot_points")
     model = fit_hotspots(located, k, seed)
     return assign_hotspots(model, located).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),

@@ -259,8 +259,8 @@ def location_hotspot_clusters(spark, tables_dir):
 
 def arrest_prediction(spark, tables_dir):
     """Fit on the deduplicated clean table of 2002 to 2014, keep the model, score 2015 and 2016."""
-    clean = _clean(spark, tables_dir, dedupe=True)
-    return arrest_model.arrest_prediction(clean, run_folder(spark, "arrest_model"))
+    model_path = run_folder(spark, "arrest_model")
+    return arrest_model.arrest_prediction(_clean(spark, tables_dir, dedupe=True), model_path)
 
 
 def daily_incident_forecast(spark, tables_dir):

@@ -114,7 +114,7 @@ def test_arrest_model_held_out_auc(spark):
 
 def test_arrest_model_trains_on_past_years_only(spark):
     clean = clean_at(spark, "sf0.001", dedupe=True)
-    train = arrest_model.training_rows(clean)
-    years = {r.year for r in clean.join(train.select("id").distinct(), "id").select("year").distinct().collect()}
-    assert years and max(years) <= arrest_model.LAST_TRAIN_YEAR
+    train = arrest_model.training_rows(arrest_model.arrest_features(clean))
+    years = {r.year for r in train.select("year").distinct().collect()}
+    assert years and max(years) <= arrest_model.LAST_TRAIN_YEAR and min(years) >= arrest_model.FIRST_TRAIN_YEAR
     assert train.where(F.col("label").isNull()).count() == 0
