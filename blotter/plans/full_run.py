@@ -86,3 +86,21 @@ def full_report_run(spark: SparkSession, extracts_path: str, areas_path: str, ou
 
     counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint").orderBy(F.col("table"))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m blotter.plans.full_run EXTRACTS LOOKUP OUT_DIR [--dedupe]``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Clean the incident extracts and write every report.")
+    parser.add_argument("extracts", help="extract files: a folder, file or glob of headered CSV files")
+    parser.add_argument("lookup", help="the community area lookup CSV file")
+    parser.add_argument("out_dir", help="new folder for the clean table and the reports")
+    parser.add_argument("--dedupe", action="store_true", help="drop raw rows that repeat another row in every column")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("incident-reports").getOrCreate()
+    full_report_run(spark, args.extracts, args.lookup, args.out_dir, dedupe=args.dedupe).show(len(REPORTS) + 1, False)
+
+
+if __name__ == "__main__":
+    main()

@@ -82,3 +82,11 @@ def test_full_run_writes_every_report(spark):
         r.year for r in clean.select("year").collect()
     )
     assert stored.where(F.col("year").isNull()).count() == 0
+
+
+def test_full_run_command_line(spark, capsys):
+    extracts_dir, areas_dir = csv_copies(spark, data_dir("sf0.001"), files=2)
+    out = tempfile.mkdtemp(prefix="full-run-cli-") + "/out"
+    full_run.main([f"{extracts_dir}/*.csv", areas_dir, out, "--dedupe"])
+    assert "arrest_ratio_per_year" in capsys.readouterr().out
+    assert spark.read.parquet(f"{out}/{full_run.CLEAN_TABLE}").count() > 0
