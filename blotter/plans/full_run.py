@@ -10,6 +10,7 @@ own Parquet folder under ``out_dir``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +66,15 @@ CLEAN_TABLE = "clean_incidents"
 
 
 def full_report_run(spark: SparkSession, extracts_path: str, areas_path: str, out_dir: str,
-                    dedupe: bool = False, csv_options: dict | None = None) -> DataFrame:
+                    dedupe: bool = False, csv_options: dict | None = None,
+                    concurrent_reports: int = 4) -> DataFrame:
     """Run every report from the CSV extracts; returns one row per written table.
 
     ``out_dir`` must not exist yet.  The result lists each table's name, its
-    folder and its row count (read from the written files).
+    folder and its row count (read from the written files).  Reports are
+    independent, so up to ``concurrent_reports`` of them are submitted at once
+    from driver threads; their small final stages then overlap instead of
+    leaving executors idle between jobs.
     """
     out = out_dir.rstrip("/")
     raw = read_incident_extracts(spark, extracts_path, csv_options)
@@ -78,13 +83,14 @@ def full_report_run(spark: SparkSession, extracts_path: str, areas_path: str, ou
     clean_incidents(raw, areas, dedupe=dedupe).write.mode("errorifexists").partitionBy("year").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
 
-    written = [(CLEAN_TABLE, clean_path)]
-    for name, report in REPORTS.items():
+    def write_report(name: str) -> tuple[str, str, int]:
         path = f"{out}/{name}"
-        report(clean).write.mode("errorifexists").parquet(path)
-        written.append((name, path))
+        REPORTS[name](clean).write.mode("errorifexists").parquet(path)
+        return name, path, spark.read.parquet(path).count()
 
-    counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        counts = list(pool.map(write_report, REPORTS))
+    counts.append((CLEAN_TABLE, clean_path, clean.count()))
     return spark.createDataFrame(counts, "table string, path string, n_rows bigint").orderBy(F.col("table"))
 
 

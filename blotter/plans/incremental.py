@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,13 +92,18 @@ def load_file(spark: SparkSession, path: str, areas: DataFrame, table_dir: str,
 
 
 def load_extracts(spark: SparkSession, files: Sequence[str], areas: DataFrame, table_dir: str,
-                  max_files: int | None = None, csv_options: dict | None = None) -> list[str]:
-    """Load the files not yet in the ledger, at most ``max_files`` of them; returns those loaded."""
+                  max_files: int | None = None, csv_options: dict | None = None,
+                  concurrent_files: int = 4) -> list[str]:
+    """Load the files not yet in the ledger, at most ``max_files`` of them; returns those loaded.
+
+    Files are independent (own folder, own ledger row), so up to
+    ``concurrent_files`` loads are submitted at once from driver threads.
+    """
     todo = pending_files(spark, files, table_dir)
     if max_files is not None:
         todo = todo[:max_files]
-    for path in todo:
-        load_file(spark, path, areas, table_dir, csv_options)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_files)) as pool:
+        list(pool.map(lambda path: load_file(spark, path, areas, table_dir, csv_options), todo))
     return todo
 
 
