@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.rules import hour_label
+from blotter.functions.rules import hour_label, whole_number
 from blotter.operators.shapes import (
     conditional_rate,
     group_extreme,
@@ -119,12 +119,31 @@ def arrest_ratio_per_hour(df: DataFrame) -> DataFrame:
     return arrest_ratio(df.withColumn("hour", hour_label(F.col("ts"))), "hour").orderBy(F.col("hour").asc_nulls_last())
 
 
+def _is_domestic() -> Column:
+    return F.lower(F.col("domestic")) == F.lit("true")
+
+
 def domestic_ratio_per_year(df: DataFrame) -> DataFrame:
     """Truncated percentage of each year's incidents flagged domestic ('true' in any case), counting rows."""
-    flagged = df.withColumn("_domestic", F.lower(F.col("domestic")) == F.lit("true")).withColumn("_row", F.lit(1))
+    flagged = df.withColumn("_domestic", _is_domestic()).withColumn("_row", F.lit(1))
     return conditional_rate(flagged, "year", "_domestic", "_row", name="domestic_ratio").orderBy("year")
 
 
+def arrest_ratio_per_beat(df: DataFrame) -> DataFrame:
+    """Truncated arrest percentage per beat (the four-digit patrol unit, as written), by non-NULL id."""
+    return arrest_ratio(df, "beat")
+
+
+def domestic_incidents_by_type_year(df: DataFrame) -> DataFrame:
+    """Incidents flagged domestic ('true' in any case) per year and offence category."""
+    return grouped_count(df, ["year", TYPE], where=_is_domestic())
+
+
+def incidents_per_ward_year(df: DataFrame) -> DataFrame:
+    """Incidents per ward and year; ``21`` and ``21.0`` are ward 21, other or missing text the NULL ward."""
+    return grouped_count(df.withColumn("ward", whole_number("ward")), ["ward", "year"])
+
+
 def incidents_per_district_year(df: DataFrame) -> DataFrame:
     return grouped_count(df, ["district", "year"])
 

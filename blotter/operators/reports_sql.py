@@ -9,6 +9,7 @@ spelled ``trunc`` first.
 """
 
 from blotter.operators.cleaning_sql import CLEAN_INCIDENTS_CTE as _C
+from blotter.operators.cleaning_sql import WHOLE_RE
 
 _HOUR = "strftime(ts, '%H')"
 
@@ -64,6 +65,7 @@ ARREST_RATIO_PER_YEAR_SQL = _arrest_ratio_sql("year")
 ARREST_RATIO_PER_DISTRICT_SQL = _arrest_ratio_sql("district")
 ARREST_RATIO_PER_TYPE_SQL = _arrest_ratio_sql("primary_type")
 ARREST_RATIO_PER_COMMUNITY_SQL = _arrest_ratio_sql("community_description")
+ARREST_RATIO_PER_BEAT_SQL = _arrest_ratio_sql("beat")
 
 ARREST_RATIO_PER_HOUR_SQL = _C + f"""
 SELECT a.hour, CAST(trunc(a.hits::DOUBLE / NULLIF(t.total, 0) * 100) AS INTEGER) AS arrest_ratio
@@ -77,6 +79,16 @@ FROM (SELECT year, count(*) AS hits FROM clean WHERE lower(domestic) = 'true' GR
 JOIN (SELECT year, count(*) AS total FROM clean GROUP BY year) t ON d.year = t.year
 """
 
+DOMESTIC_INCIDENTS_BY_TYPE_YEAR_SQL = _C + """
+SELECT year, primary_type, CAST(count(*) AS BIGINT) AS n FROM clean
+WHERE lower(domestic) = 'true' GROUP BY year, primary_type
+"""
+
+INCIDENTS_PER_WARD_YEAR_SQL = _C + f"""
+SELECT TRY_CAST(regexp_extract(ward, {WHOLE_RE}, 1) AS INTEGER) AS ward, year, CAST(count(*) AS BIGINT) AS n
+FROM clean GROUP BY 1, 2
+"""
+
 INCIDENTS_PER_DISTRICT_YEAR_SQL = _C + """
 SELECT district, year, CAST(count(*) AS BIGINT) AS n FROM clean GROUP BY district, year
 """

@@ -62,13 +62,71 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_incident_updates(clean_distinct: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_incident_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """The merged incident state: one row per known id, fields at their latest corrected values."""
-    return apply_changes(incident_base(clean_distinct), latest_changes(updates))
+    return apply_changes(incident_base(clean), latest_changes(updates))
 
 
-def orphan_updates(clean_distinct: DataFrame, updates: DataFrame) -> DataFrame:
+def orphan_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """Distinct correction messages whose incident id matches no known incident."""
-    known = incident_base(clean_distinct).select(F.col("id").alias("_known"))
+    known = incident_base(clean).select(F.col("id").alias("_known"))
     distinct = updates.dropDuplicates()
     return distinct.join(known, distinct["id"].cast("string") == known["_known"], "left_anti")
+
+
+def correction_counts_per_field(clean: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per correctable field: known incidents the feed touched and those whose value it changed.
+
+    ``n_touched`` counts incidents with at least one message carrying a value
+    for the field; ``n_changed`` those whose merged value differs from the
+    extract's (a correction to the same value is not a change).  Both come
+    from one aggregation over the join of the per-id base and latest changes,
+    which meet already partitioned by id.
+    """
+    base = incident_base(clean)
+    changes = latest_changes(updates).select(
+        F.col("id").alias("_cid"), *[F.col(f).alias(f"_new_{f}") for f in UPDATED_FIELDS]
+    )
+    joined = base.join(changes, base["id"] == changes["_cid"], "inner")
+    sums = []
+    for f in UPDATED_FIELDS:
+        new = F.col(f"_new_{f}")
+        sums.append(F.count(new).alias(f"_t_{f}"))
+        sums.append(F.count(F.when(new.isNotNull() & ~new.eqNullSafe(base[f]), 1)).alias(f"_c_{f}"))
+    totals = joined.agg(*sums)
+    rows = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"_t_{f}").alias("n_touched"), F.col(f"_c_{f}").alias("n_changed"))
+        for f in UPDATED_FIELDS
+    ])
+    return totals.select(F.inline(rows))
+
+
+def update_latency_profile(updates: DataFrame, accuracy: int = 10_000, late_days: int = 30) -> DataFrame:
+    """Per month of receipt: distinct messages and how long after the change they arrived.
+
+    Latency is whole seconds from ``updated_on`` to ``received_at``.  The
+    quantiles are Greenwald-Khanna estimates with rank error at most
+    ``1 / accuracy`` of the month's count; the count, maximum and number of
+    messages later than ``late_days`` days are exact.  Re-delivered messages
+    repeat the whole row and are counted once.
+    """
+    distinct = updates.dropDuplicates()
+    latency = F.timestamp_diff("SECOND", F.col("updated_on"), F.col("received_at"))
+    month = F.date_format(F.col("received_at"), "yyyy-MM")
+    timed = distinct.select(month.alias("receipt_month"), latency.alias("_s"))
+    q = F.percentile_approx("_s", [0.5, 0.9, 0.99], accuracy)
+    agg = timed.groupBy("receipt_month").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        q.alias("_q"),
+        F.max("_s").alias("max_latency_s"),
+        F.count(F.when(F.col("_s") > late_days * 86_400, 1)).alias("n_late"),
+    )
+    return agg.select(
+        "receipt_month",
+        "n_messages",
+        F.col("_q")[0].alias("p50_latency_s"),
+        F.col("_q")[1].alias("p90_latency_s"),
+        F.col("_q")[2].alias("p99_latency_s"),
+        "max_latency_s",
+        "n_late",
+    )

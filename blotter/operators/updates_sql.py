@@ -33,3 +33,16 @@ ORPHAN_UPDATES_SQL = _C + """
 SELECT DISTINCT * FROM incident_updates
 WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM clean WHERE id IS NOT NULL)
 """
+
+CORRECTION_COUNTS_PER_FIELD_SQL = _C + """
+, base AS (
+  SELECT id, any_value(primary_type) AS primary_type, any_value(location_description) AS location_description,
+         any_value(arrest) AS arrest, any_value(district) AS district, any_value(community_area) AS community_area
+  FROM clean WHERE id IS NOT NULL GROUP BY id),
+u AS (SELECT DISTINCT * FROM incident_updates),
+""" + ",".join(_latest(f) for f in _FIELDS) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS field, CAST(count(*) AS BIGINT) AS n_touched,
+       CAST(count(*) FILTER (WHERE l.{f} IS DISTINCT FROM b.{f}) AS BIGINT) AS n_changed
+FROM base b JOIN {f}_latest l ON l.id_text = b.id"""
+    for f in _FIELDS
+) + "\n"

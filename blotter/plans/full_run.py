@@ -35,6 +35,9 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "arrest_ratio_per_community": reports.arrest_ratio_per_community,
     "arrest_ratio_per_hour": reports.arrest_ratio_per_hour,
     "domestic_ratio_per_year": reports.domestic_ratio_per_year,
+    "arrest_ratio_per_beat": reports.arrest_ratio_per_beat,
+    "domestic_incidents_by_type_year": reports.domestic_incidents_by_type_year,
+    "incidents_per_ward_year": reports.incidents_per_ward_year,
     "incidents_per_district_year": reports.incidents_per_district_year,
     "incidents_per_type_year": reports.incidents_per_type_year,
     "homicides_per_community_year": reports.homicides_per_community_year,

@@ -150,6 +150,9 @@ arrest_ratio_per_type = _report(reports.arrest_ratio_per_type)
 arrest_ratio_per_community = _report(reports.arrest_ratio_per_community)
 arrest_ratio_per_hour = _report(reports.arrest_ratio_per_hour)
 domestic_ratio_per_year = _report(reports.domestic_ratio_per_year)
+arrest_ratio_per_beat = _report(reports.arrest_ratio_per_beat)
+domestic_incidents_by_type_year = _report(reports.domestic_incidents_by_type_year)
+incidents_per_ward_year = _report(reports.incidents_per_ward_year)
 incidents_per_district_year = _report(reports.incidents_per_district_year)
 incidents_per_type_year = _report(reports.incidents_per_type_year)
 homicides_per_community_year = _report(reports.homicides_per_community_year)
@@ -182,10 +185,14 @@ heavy_hitter_locations = _report(sketches.heavy_hitter_locations)
 
 
 # Correction feed
+#
+# These jobs read the clean table without removing whole-row duplicates
+# first: the incident base keeps one row per id anyway, and skipping the
+# distinct avoids shuffling every raw column.
 
 def apply_incident_updates(spark, tables_dir):
     """Merge the correction feed into the incident state and store it keyed by id."""
-    state = updates.apply_incident_updates(_clean(spark, tables_dir, dedupe=True), incident_updates(spark, tables_dir))
+    state = updates.apply_incident_updates(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
     path = run_folder(spark, "incident_state")
     state.repartition("id").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*updates.STATE_COLUMNS)
@@ -193,12 +200,20 @@ def apply_incident_updates(spark, tables_dir):
 
 def orphan_updates(spark, tables_dir):
     """Store correction messages naming no known incident in a quarantine table."""
-    orphans = updates.orphan_updates(_clean(spark, tables_dir, dedupe=True), incident_updates(spark, tables_dir))
+    orphans = updates.orphan_updates(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
     path = run_folder(spark, "orphan_updates")
     orphans.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*orphans.columns)
 
 
+def correction_counts_per_field(spark, tables_dir):
+    return updates.correction_counts_per_field(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
+
+
+def update_latency_profile(spark, tables_dir):
+    return updates.update_latency_profile(incident_updates(spark, tables_dir))
+
+
 # Case linkage
 
 def case_linked_incident_groups(spark, tables_dir):
@@ -246,7 +261,7 @@ def stream_incident_updates(spark, tables_dir):
     folder = run_folder(spark, "stream_incident_updates")
     feed = spark.readStream.schema(schema).parquet(source)
     state = stream_updates.stream_incident_updates(
-        feed, _clean(spark, tables_dir, dedupe=True), f"{folder}/changes", f"{folder}/checkpoint"
+        feed, _clean(spark, tables_dir), f"{folder}/changes", f"{folder}/checkpoint"
     )
     return state.select(*updates.STATE_COLUMNS)
 

@@ -15,9 +15,9 @@ from blotter.operators.updates import UPDATED_FIELDS, apply_changes, incident_ba
 from blotter.streaming.sink import current_table, run_upserting
 
 
-def stream_incident_updates(updates_stream: DataFrame, clean_distinct: DataFrame, output: str,
+def stream_incident_updates(updates_stream: DataFrame, clean: DataFrame, output: str,
                             checkpoint: str, available_now: bool = True):
-    """Apply the ``updates_stream`` to the incidents of ``clean_distinct``.
+    """Apply the ``updates_stream`` to the incidents of ``clean``.
 
     Returns the incident state once an ``available_now`` run has finished,
     else the running query.
@@ -28,5 +28,5 @@ def stream_incident_updates(updates_stream: DataFrame, clean_distinct: DataFrame
     changes = current_table(
         updates_stream.sparkSession, output, ["id"], [*UPDATED_FIELDS, "last_updated"]
     )
-    return apply_changes(incident_base(clean_distinct), changes)
+    return apply_changes(incident_base(clean), changes)
 
