@@ -134,6 +134,25 @@ def arrest_ratio_per_beat(df: DataFrame) -> DataFrame:
     return arrest_ratio(df, "beat")
 
 
+def beats_in_several_districts(df: DataFrame) -> DataFrame:
+    """Non-NULL beats whose incidents name more than one district, a sign of extract errors.
+
+    Per beat: the number of districts, the incident count, and the districts
+    with their counts, largest first.  Counting by beat and district first
+    means each beat's list holds at most one entry per district.
+    """
+    per_pair = grouped_count(df.where(F.col("beat").isNotNull()), ["beat", "district"])
+    per_beat = per_pair.groupBy("beat").agg(
+        F.count(F.lit(1)).alias("n_districts"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("_order"), "district", "n"))).alias("_d"),
+    )
+    return per_beat.where(F.col("n_districts") > 1).select(
+        "beat", "n_districts", "n",
+        F.transform("_d", lambda e: F.struct(e["district"].alias("district"), e["n"].alias("n"))).alias("districts"),
+    )
+
+
 def domestic_incidents_by_type_year(df: DataFrame) -> DataFrame:
     """Incidents flagged domestic ('true' in any case) per year and offence category."""
     return grouped_count(df, ["year", TYPE], where=_is_domestic())

@@ -79,6 +79,13 @@ FROM (SELECT year, count(*) AS hits FROM clean WHERE lower(domestic) = 'true' GR
 JOIN (SELECT year, count(*) AS total FROM clean GROUP BY year) t ON d.year = t.year
 """
 
+BEATS_IN_SEVERAL_DISTRICTS_SQL = _C + """
+, p AS (SELECT beat, district, count(*) AS n FROM clean WHERE beat IS NOT NULL GROUP BY beat, district)
+SELECT beat, CAST(count(*) AS BIGINT) AS n_districts, CAST(sum(n) AS BIGINT) AS n,
+       list(struct_pack(district := district, n := CAST(n AS BIGINT)) ORDER BY n DESC, district ASC) AS districts
+FROM p GROUP BY beat HAVING count(*) > 1
+"""
+
 DOMESTIC_INCIDENTS_BY_TYPE_YEAR_SQL = _C + """
 SELECT year, primary_type, CAST(count(*) AS BIGINT) AS n FROM clean
 WHERE lower(domestic) = 'true' GROUP BY year, primary_type

@@ -36,6 +36,7 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "arrest_ratio_per_hour": reports.arrest_ratio_per_hour,
     "domestic_ratio_per_year": reports.domestic_ratio_per_year,
     "arrest_ratio_per_beat": reports.arrest_ratio_per_beat,
+    "beats_in_several_districts": reports.beats_in_several_districts,
     "domestic_incidents_by_type_year": reports.domestic_incidents_by_type_year,
     "incidents_per_ward_year": reports.incidents_per_ward_year,
     "incidents_per_district_year": reports.incidents_per_district_year,

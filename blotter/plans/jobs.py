@@ -151,6 +151,7 @@ arrest_ratio_per_community = _report(reports.arrest_ratio_per_community)
 arrest_ratio_per_hour = _report(reports.arrest_ratio_per_hour)
 domestic_ratio_per_year = _report(reports.domestic_ratio_per_year)
 arrest_ratio_per_beat = _report(reports.arrest_ratio_per_beat)
+beats_in_several_districts = _report(reports.beats_in_several_districts)
 domestic_incidents_by_type_year = _report(reports.domestic_incidents_by_type_year)
 incidents_per_ward_year = _report(reports.incidents_per_ward_year)
 incidents_per_district_year = _report(reports.incidents_per_district_year)

@@ -60,6 +60,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     return v
 
 
