@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, reports
+from blotter.plans import jobs
 from blotter.plans.tables import raw_areas, raw_incidents
 from tests.conftest import data_dir, spark_rows
 
@@ -78,3 +79,12 @@ def test_reports_read_the_incidents_once(clean):
                    reports.singleton_location_incidents):
         plan = plan_text(report(clean))
         assert plan.count("incident_reports") == 1, report.__name__
+
+
+def test_correction_counts_shuffle_only_the_columns_they_use(spark):
+    plan = plan_text(jobs.correction_counts_per_field(spark, data_dir("odd")))
+    shuffles = [part for part in plan.split("Exchange")[1:] if part.lstrip().startswith("hashpartitioning")]
+    assert shuffles
+    for part in shuffles:
+        keys = part.split("), ")[0]
+        assert "latitude" not in keys and "block" not in keys, keys
