@@ -130,3 +130,26 @@ def update_latency_profile(updates: DataFrame, accuracy: int = 10_000, late_days
         "max_latency_s",
         "n_late",
     )
+
+
+def late_corrections_per_field(updates: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per month of receipt and correctable field: corrections, late ones and their truncated percentage.
+
+    A correction is a distinct message carrying a value for the field; it is
+    late when it arrives more than ``late_days`` days after the change.  Each
+    message becomes one row per field it carries before one grouped count, so
+    the work stays a partially combined aggregation.
+    """
+    distinct = updates.dropDuplicates()
+    late = F.timestamp_diff("SECOND", F.col("updated_on"), F.col("received_at")) > late_days * 86_400
+    fields = F.filter(F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in UPDATED_FIELDS]), lambda x: x.isNotNull())
+    rows = distinct.select(
+        F.date_format(F.col("received_at"), "yyyy-MM").alias("receipt_month"),
+        late.alias("_late"),
+        F.explode(fields).alias("field"),
+    )
+    agg = rows.groupBy("receipt_month", "field").agg(
+        F.count(F.lit(1)).alias("n_corrections"), F.count(F.when(F.col("_late"), 1)).alias("n_late")
+    )
+    ratio = F.try_divide(F.col("n_late"), F.col("n_corrections")) * 100
+    return agg.select("receipt_month", "field", "n_corrections", "n_late", ratio.cast("int").alias("late_ratio"))

@@ -46,3 +46,18 @@ u AS (SELECT DISTINCT * FROM incident_updates),
 FROM base b JOIN {f}_latest l ON l.id_text = b.id"""
     for f in _FIELDS
 ) + "\n"
+
+LATE_CORRECTIONS_PER_FIELD_SQL = """
+WITH u AS (SELECT DISTINCT * FROM incident_updates),
+c AS (
+""" + "\nUNION ALL\n".join(
+    f"""  SELECT strftime(received_at, '%Y-%m') AS receipt_month, '{f}' AS field,
+         (epoch_us(received_at) - epoch_us(updated_on)) // 1000000 > 30 * 86400 AS late
+  FROM u WHERE {f} IS NOT NULL"""
+    for f in _FIELDS
+) + """)
+SELECT receipt_month, field, CAST(count(*) AS BIGINT) AS n_corrections,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_late,
+       CAST(trunc(count(*) FILTER (WHERE late)::DOUBLE / count(*) * 100) AS INTEGER) AS late_ratio
+FROM c GROUP BY receipt_month, field
+"""

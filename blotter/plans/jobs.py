@@ -211,6 +211,10 @@ def correction_counts_per_field(spark, tables_dir):
     return updates.correction_counts_per_field(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
 
 
+def late_corrections_per_field(spark, tables_dir):
+    return updates.late_corrections_per_field(incident_updates(spark, tables_dir))
+
+
 def update_latency_profile(spark, tables_dir):
     return updates.update_latency_profile(incident_updates(spark, tables_dir))
 

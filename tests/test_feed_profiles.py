@@ -1,4 +1,4 @@
-"""Profiles of the correction feed: per-field change counts and arrival latency.
+"""Profiles of the correction feed: per-field change counts, arrival latency and late corrections.
 
 The small feeds below are made up for the test.  The latency profile's exact
 columns are checked against a brute-force pandas computation over the whole
@@ -123,3 +123,22 @@ def test_latency_profile_matches_brute_force(spark, scale):
             continue
         for p, est in ((0.5, row.p50_latency_s), (0.9, row.p90_latency_s), (0.99, row.p99_latency_s)):
             assert _rank_ok(lat, est, p, slack=1 + len(lat) / 10_000), (month, p, est)
+
+
+def test_late_corrections_per_field_small_feed(spark):
+    feed = spark.createDataFrame([
+        # One message carrying two fields, delivered twice, 31 days late.
+        (1, 1, _at(0), _at(24 * 31), "THEFT", None, True, None, None),
+        (1, 1, _at(0), _at(24 * 31), "THEFT", None, True, None, None),
+        # Exactly 30 days after the change is not late.
+        (2, 2, _at(0), _at(24 * 30), "BATTERY", None, None, None, None),
+        # A message with no field values counts for no field.
+        (3, 3, _at(0), _at(1), None, None, None, None, None),
+    ], FEED_SCHEMA)
+    got = {(r.receipt_month, r.field): (r.n_corrections, r.n_late, r.late_ratio)
+           for r in updates.late_corrections_per_field(feed).collect()}
+    assert got == {
+        ("2016-04", "primary_type"): (1, 1, 100),
+        ("2016-04", "arrest"): (1, 1, 100),
+        ("2016-03", "primary_type"): (1, 0, 0),
+    }
