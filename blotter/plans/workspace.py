@@ -3,8 +3,9 @@
 Everything goes under the session's checkpoint directory, the shared folder
 the cluster names in ``spark.checkpoint.dir``, so that files outlive a lost
 executor.  A fresh sub-folder is taken for every job run.  Only when the
-session names no checkpoint directory (a local session, as in tests) is a
-temporary one set.
+session names no checkpoint directory and runs on one machine (as in tests)
+is a temporary one set; a cluster session without one is an error, because
+executors would write to disks that the others cannot read.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of this cluster share")
         configured = tempfile.mkdtemp(prefix="blotter-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -39,8 +42,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder under the checkpoint directory and read back.
 
     Cuts the lineage like a checkpoint, but stores compressed columns, so the
-    copy is smaller and later reads take only the columns they need.
+    copy is smaller and later reads take only the columns they need.  Read with
+    the known schema, so that a table without rows comes back empty.
     """
     path = run_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
