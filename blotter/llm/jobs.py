@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, lines, mixing, quality, sharding, simhash
+from blotter.llm import bpe, cotraining, licenses, lines, mixing, neighbours, personal, quality, sharding, simhash
 from blotter.plans.tables import read_named
 
 SHARDS = 16
+NEAREST = 5
+#: Every so many vectors are queries.
+QUERY_STEP = 50
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def tokenizer_fertility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources to target weights takes."""
-    return mixing.mix_sources(documents(spark, tables_dir).select("doc_id", "text", "source")).select(
+    return mixing.mix_sources(documents(spark, tables_dir), carried=("doc_id",)).select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
 
@@ -54,3 +57,29 @@ def size_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.byte_shards(docs, SHARDS, F.col("size")).select(
         "row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how its wording differs."""
+    return licenses.find_notices(documents(spark, tables_dir).select("doc_id", "text")).select(
+        "row.doc_id", "license", "start", "end", "saved", "similarity", "differences"
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, and a digest of what plain patterns find."""
+    found = personal.find_personal_data(documents(spark, tables_dir))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of every document by a classifier co-trained on the labels table."""
+    docs = documents(spark, tables_dir)
+    return cotraining.score_documents(docs, cotraining.train_classifier(docs, read_named(spark, tables_dir, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest_neighbours(read_named(spark, tables_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, NEAREST)

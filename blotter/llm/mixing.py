@@ -10,6 +10,8 @@ words taken come near the target.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most_repeats: float = MOST
 
 
 def mix_sources(
-    docs: DataFrame, weights=WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 42
+    docs: DataFrame, weights=WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 42, carried: tuple[str, ...] = ("*",)
 ) -> DataFrame:
-    """Per row of ``docs``: ``row`` (all its columns), ``size``, ``source_size``, ``target`` and ``copies``.
+    """Per row of ``docs``: ``row`` (its ``carried`` columns, by default all), ``size``, ``source_size``, ``target`` and ``copies``.
 
     The size is the number of words of ``text`` (NULL: 0).  NULL is a source
     of its own, ordered last.  A source without words is not taken.  The same
@@ -65,6 +67,7 @@ def mix_sources(
     """
     keyed = packed(
         docs,
+        carried,
         size=word_count(F.col("text")),
         source_key=_source_key(F.col("source")),
         place=F.xxhash64(F.lit(seed), F.col("doc_id")),
@@ -81,10 +84,10 @@ def mix_sources(
     )
     rank = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("place", "size", "content"))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    start = F.pmod(F.xxhash64(F.lit(seed), F.col("source_key")), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col("source_key")), F.lit(1 << 16)) / F.lit(float(1 << 16))
     passed = F.floor(F.col("rank") * each + start) - F.floor((F.col("rank") - 1) * each + start)
     return keyed.join(placed, cell).withColumn("rank", rank).select(
-        "row", "size", "source_size", "target", passed.cast("long").alias("copies")
+        "row", "size", "source_size", "target", F.least(passed, F.lit(math.ceil(most_repeats))).cast("long").alias("copies")
     )
 
 

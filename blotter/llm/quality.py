@@ -144,9 +144,9 @@ def _measures(docs: DataFrame, folder: str | None):
 
 
 def language_or_script(lang: Column, text: Column) -> Column:
-    """The language, or where it is NULL the script with the most letters."""
+    """The language if it is a two-letter code, else the script with the most letters."""
     counts = [F.struct(F.regexp_count(text, F.lit(letters)).alias("n"), F.lit(name).alias("name")) for name, letters in SCRIPTS.items()]
-    return F.when(lang.isNotNull(), lang).otherwise(F.coalesce(F.greatest(*counts).getField("name"), F.lit("none")))
+    return F.when(lang.rlike("^[A-Za-z]{2}\\z"), F.lower(lang)).otherwise(F.coalesce(F.greatest(*counts).getField("name"), F.lit("none")))
 
 
 def measured_documents(docs: DataFrame, carried: list[str] | None = None, vocabularies: str | None = None) -> DataFrame:
@@ -158,7 +158,7 @@ def measured_documents(docs: DataFrame, carried: list[str] | None = None, vocabu
     ).withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
-    ).withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"))
+    ).withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
 
 
 def judged(measured: DataFrame, band: float = BAND, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -171,7 +171,7 @@ def judged(measured: DataFrame, band: float = BAND, least_documents: int = LEAST
     """
     values = ("chars_per_token", "byte_share", "token_entropy")
     quartiles = measured.where(~F.col("base_failed")).groupBy("kind", "length_class").agg(
-        F.count(F.lit(1)).alias("n"), *(F.percentile_approx(v, [0.25, 0.5, 0.75], 1_000).alias(f"q_{v}") for v in values)
+        F.count(F.lit(1)).alias("n"), *(F.percentile(F.round(v, 3), [0.25, 0.5, 0.75]).alias(f"q_{v}") for v in values)
     ).where(F.col("n") >= least_documents).drop("n")
 
     def away(value: str, least_deviation: float) -> Column:
@@ -179,7 +179,8 @@ def judged(measured: DataFrame, band: float = BAND, least_documents: int = LEAST
         return (F.col(value) - middle) / F.greatest((high - low) / 1.349, F.lit(least_deviation))
 
     odd = (F.abs(away("chars_per_token", 0.02)) > band) | (away("byte_share", 0.005) > band) | (away("token_entropy", 0.05) < -band)
-    return measured.join(quartiles, ["kind", "length_class"], "left").withColumn(
+    # At most a row for each two-letter code or script and power of two.
+    return measured.join(F.broadcast(quartiles), ["kind", "length_class"], "left").withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))
     ).drop(*(f"q_{v}" for v in values))
 
@@ -191,7 +192,8 @@ def fertility_report(docs: DataFrame, vocabularies: str | None = None) -> DataFr
     alike.  ``vocabularies`` is the folder of vocabulary files on the driver.
     """
     measured = stored(measured_documents(docs, ["doc_id"], vocabularies), "measures")
-    return judged(measured).select("row.doc_id", *(m.split()[0] for m in MEASURES.split(",")), "base_failed", "kept")
+    counts, fertility = (lambda names: (names[:5], names[5:]))([m.split()[0] for m in MEASURES.split(",")])
+    return judged(measured).select("row.doc_id", *counts, "base_failed", "kept", *fertility)
 
 
 def keep_good_documents(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:

@@ -22,13 +22,16 @@ def text_bytes(text: Column) -> Column:
 def byte_shards(docs: DataFrame, shards: int, size: Column) -> DataFrame:
     """Per row of ``docs``: ``row`` (all its columns), ``size``, ``shard`` and ``slot``, both from 0.
 
-    Shards follow the order of ``doc_id``, NULL first, and of size among equal
-    ids; repeated rows take places of their own.  A document belongs to the
-    shard in which its middle byte falls, so a shard misses its even share by
-    less than the documents at its two ends.  ``size`` must be positive.
+    Shards follow the order of ``doc_id``, NULL first, and among equal ids that
+    of size and content; repeated rows take places of their own.  A document
+    belongs to the shard in which its middle byte falls, so a shard misses its
+    even share by less than the documents at its two ends.  ``size`` must be
+    positive.
     """
-    keyed = packed(docs, doc_id=F.col("doc_id"), size=size)
-    order = ["doc_id", "size"]
+    # Rows that are equal in all columns get a number, so that they can be dealt to several partitions.
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    keyed = packed(docs, doc_id=F.col("doc_id"), size=size, content=content, place=F.monotonically_increasing_id())
+    order = ["doc_id", "size", "content", "place"]
     ranged = stored(keyed.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ranged")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("part").agg(F.sum("size").alias("part_bytes"), F.count(F.lit(1)).alias("part_rows")).select(
@@ -38,7 +41,7 @@ def byte_shards(docs: DataFrame, shards: int, size: Column) -> DataFrame:
         F.sum("part_bytes").over(Window.partitionBy()).alias("total"),
     )
     inside = Window.partitionBy("part").orderBy(*order)
-    placed = ranged.join(totals, "part").select(
+    placed = ranged.join(F.broadcast(totals), "part").select(  # totals has a row for each partition
         "row",
         "size",
         "total",
@@ -48,4 +51,5 @@ def byte_shards(docs: DataFrame, shards: int, size: Column) -> DataFrame:
     # Twice the middle byte keeps to whole numbers.
     cut = stored(placed.withColumn("shard", F.expr(f"cast(cast({shards} as decimal(10,0)) * (end * 2 - size) div (total * 2) as int)")), "cut")
     first = cut.groupBy("shard").agg(F.min("rank").alias("first"))
-    return cut.join(first, "shard").select("row", "size", "shard", (F.col("rank") - F.col("first")).alias("slot"))
+    slot = (F.col("rank") - F.col("first")).alias("slot")
+    return cut.join(F.broadcast(first), "shard").select("row", "size", "shard", slot)  # first has a row for each shard

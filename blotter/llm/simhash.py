@@ -26,8 +26,9 @@ SEED = 42
 MAX_BITS = 2
 #: Hashes whose bits are counted at once, to bound memory on very long texts.
 BLOCK = 65_536
-#: Ways to leave out two of 64 bits: the cost of indexing one fingerprint without comparing pairs.
-BIT_PAIRS = 64 * 63 // 2
+#: Fingerprints that share a signature and are compared pair by pair at most.  A full crowd of this size in all
+#: 64 signatures makes about as many pairs for each fingerprint as there are ways to leave out two of 64 bits.
+CROWD = 64
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -86,7 +87,7 @@ def _links_in_crowds(crowded: DataFrame) -> DataFrame:
     return masked.join(shared, ["bits", "value"]).where("fp > a").select("a", F.col("fp").alias("b"))
 
 
-def near_links(prints: DataFrame, crowd: int = BIT_PAIRS) -> DataFrame:
+def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links ``(a, b)`` that join all distinct fingerprints ``fp`` within two bits of each other.
 
     A signature shared by more than ``crowd`` fingerprints is not compared

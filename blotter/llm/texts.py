@@ -14,10 +14,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Every row of ``docs`` as one struct ``row``, beside the named columns.
+def packed(docs: DataFrame, carried: tuple[str, ...] = ("*",), **columns: Column) -> DataFrame:
+    """Every row of ``docs`` as one struct ``row`` of its ``carried`` columns, beside the named ones.
 
     Operators work on the named columns and unpack ``row`` at the end, so no
     column of the caller's can clash with theirs.
     """
-    return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
+    return docs.select(F.struct(*carried).alias("row"), *(column.alias(name) for name, column in columns.items()))
