@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.texts import hashed_sample
+
 #: Rows with a label, and rows without one, that the classifiers are fitted on at most.
 FIT_ROWS = 8_000
 #: Hashed three-byte sequences of the text view, and hashed facts of the page view.
@@ -134,8 +136,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
         (F.avg("quality") >= 0.5).cast("double").alias("label")
     )
     ids = docs.where("doc_id is not null").select("doc_id").distinct().join(judged, "doc_id", "left")
-    chosen = ids.where("label is not null").orderBy(order, "doc_id").limit(fit_rows).unionByName(
-        ids.where("label is null").orderBy(order, "doc_id").limit(fit_rows)
+    chosen = hashed_sample(ids.where("label is not null"), fit_rows, "doc_id").unionByName(
+        hashed_sample(ids.where("label is null"), fit_rows, "doc_id")
     )
     rows = docs.join(F.broadcast(chosen), "doc_id").where(F.length("text") > 0)  # at most two times fit_rows ids
     sample = rows.select("doc_id", "label", F.xxhash64("text").alias("hash"), views(*_facts(docs)).alias("views")).orderBy(

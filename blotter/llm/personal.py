@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.tagger import WINDOW, Span, Tagger
+from blotter.llm.texts import hashed_sample
 from blotter.llm.vocabulary import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -148,8 +149,7 @@ def labelled_examples(texts: list[str], count: int = EXAMPLES, seed: int = 42) -
 
 def train_tagger(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, examples: int = EXAMPLES) -> Tagger:
     """A tagger fitted to examples set in the texts of at most ``documents`` rows of ``docs``."""
-    text = F.col("text")
-    sample = docs.select("text").where(F.length(text).between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("text"), "text").limit(documents)
+    sample = hashed_sample(docs.select("text").where(F.length("text").between(1, SAMPLE_CHARS)), documents, "text")
     return Tagger(len(KINDS)).train(*labelled_examples([row.text for row in sample.collect()], examples))
 
 

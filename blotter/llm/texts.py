@@ -21,3 +21,13 @@ def packed(docs: DataFrame, carried: tuple[str, ...] = ("*",), **columns: Column
     column of the caller's can clash with theirs.
     """
     return docs.select(F.struct(*carried).alias("row"), *(column.alias(name) for name, column in columns.items()))
+
+
+def hashed_sample(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """At most ``most`` rows, those with the lowest hash of column ``key``; the same rows give the same sample.
+
+    Only about twice as many rows as wanted are sorted, however many there are.
+    """
+    share = min(1.0, (2 * most + 1_000) / max(1, rows.count()))
+    order = F.xxhash64(F.lit("sample"), F.col(key))
+    return rows.where(order <= int(share * (2**64 - 1)) - 2**63).orderBy(order, key).limit(most)
