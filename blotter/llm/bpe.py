@@ -186,17 +186,18 @@ def _udf(docs: DataFrame, vocabulary: str | None, result: str, make):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = WordBpe(spec.value)
         for texts in batches:
-            yield make(bpe, texts)
+            for part in slices(texts):  # results of a few texts at a time, to bound memory
+                yield make(bpe, part)
 
     return run
 
 
-def _token_rows(bpe: WordBpe, texts: pd.Series) -> pd.DataFrame:
+def _token_rows(bpe: WordBpe, texts: list[str]) -> pd.DataFrame:
     ids = list(bpe.encode(texts))
     return pd.DataFrame({"token_ids": ids, "decoded": [bpe.decode(i) for i in ids]}, columns=["token_ids", "decoded"])
 
 
-def _digest_rows(bpe: WordBpe, texts: pd.Series) -> pd.DataFrame:
+def _digest_rows(bpe: WordBpe, texts: list[str]) -> pd.DataFrame:
     rows = [
         (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
         for ids in bpe.encode(texts)
@@ -204,16 +205,14 @@ def _digest_rows(bpe: WordBpe, texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` with ``tokens``: a struct of ``token_ids`` and the text ``decoded`` from them.
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, carried: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The ``carried`` columns of ``docs`` (by default all) and ``tokens``: ``token_ids`` and the text ``decoded`` from them.
 
     Whole texts; NULL counts as empty and has no tokens.  ``vocabulary`` is
     the path of the file on the driver.  A column ``tokens`` of ``docs`` is replaced.
     """
     encode = _udf(docs, vocabulary, "token_ids array<int>, decoded string", _token_rows)
-    return packed(docs, tokens=encode("text")).select("row.*", "tokens") if "tokens" not in docs.columns else encode_documents(
-        docs.drop("tokens"), vocabulary
-    )
+    return packed(docs.drop("tokens"), carried, tokens=encode("text")).select("row.*", "tokens")
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ finds must still have the digits, check sum or parts that its kind requires.
 
 from __future__ import annotations
 
-import hashlib
 import ipaddress
 import random
 import re

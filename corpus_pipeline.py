@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids and the text decoded from them, for every document taken."""
-    return bpe.encode_documents(docs.select("doc_id", "source", "text")).select("doc_id", "source", "tokens.*")
+    return bpe.encode_documents(docs, carried=("doc_id", "source")).select("doc_id", "source", "tokens.*")
 
 
 STAGES = [
