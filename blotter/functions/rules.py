@@ -13,11 +13,11 @@ from pyspark.sql.types import BooleanType, NumericType
 
 # District text: optional sign, digits, optionally a dot and more digits.
 # The value is the integer part ('2.9' is 2, '11.' is 11).
-DISTRICT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+DISTRICT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Whole-number text for years and area numbers: optional sign and digits,
 # optionally a dot followed by zeros only ('2005.0' is 2005, '25.5' is not).
-AREA_NUMBER_PATTERN = r"^([+-]?[0-9]+)([.]0*)?$"
+AREA_NUMBER_PATTERN = r"^([+-]?[0-9]+)([.]0*)?\z"
 
 # Incident time as exported: two-digit month, day, hour on the 12-hour clock.
 INCIDENT_TIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"

@@ -21,10 +21,6 @@ from blotter.functions.rules import (
 FIRST_YEAR = 2002
 LAST_YEAR = 2016
 
-# Largest lookup that the join ships whole to every task.  The area lookup has
-# under a hundred rows; anything beyond this bound is joined by shuffle.
-BROADCAST_MAX_ROWS = 200_000
-
 # Rejection reasons, in the order the rules are checked.
 REASON_DISTRICT = "district"
 REASON_YEAR = "year"
@@ -73,25 +69,17 @@ def area_dimension(areas: DataFrame) -> DataFrame:
     )
 
 
-def _small_enough(df: DataFrame, max_rows: int) -> bool:
-    # Reads at most max_rows + 1 rows of an already small side.
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_community(df: DataFrame, dimension: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_community(df: DataFrame, dimension: DataFrame) -> DataFrame:
     """Inner join to the area dimension on ``community_area``.
 
     Incidents with a NULL, non-whole or unknown area are dropped; an area listed
-    twice in the lookup yields two rows.  The dimension is broadcast only after
-    checking that it holds at most ``broadcast_max_rows`` rows; otherwise the
-    join is left to the planner, and adaptive execution splits skewed areas.
+    twice in the lookup yields two rows.  Spark ships the dimension to all tasks
+    if its bytes allow; otherwise adaptive execution splits skewed areas.
     """
     keyed = df.withColumn(
         "community_area", whole_number("community_area", _type_of(df, "community_area"))
     )
     dim = dimension.where(F.col("community_area").isNotNull())
-    if _small_enough(dim, broadcast_max_rows):
-        dim = F.broadcast(dim)
     return keyed.join(dim, "community_area", "inner").select(*keyed.columns, "community_description")
 
 
@@ -144,7 +132,7 @@ def clean_incidents(raw: DataFrame, areas: DataFrame, dedupe: bool = False,
     return joined.select(*_clean_column_order(joined.columns))
 
 
-def rejection_reason(raw: DataFrame, areas: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def rejection_reason(raw: DataFrame, areas: DataFrame) -> DataFrame:
     """Raw rows with ``reason``: the first cleaning rule they fail, or NULL if kept.
 
     Each raw row appears exactly once, even when the lookup lists its area
@@ -152,8 +140,6 @@ def rejection_reason(raw: DataFrame, areas: DataFrame, broadcast_max_rows: int =
     """
     keys = area_dimension(areas).select("community_area").where(F.col("community_area").isNotNull()).distinct()
     keys = keys.withColumn("_known_area", F.lit(True))
-    if _small_enough(keys, broadcast_max_rows):
-        keys = F.broadcast(keys)
     district = district_number("district", _type_of(raw, "district"))
     year = whole_number("year", _type_of(raw, "year"))
     marked = raw.withColumn(

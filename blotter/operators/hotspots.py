@@ -28,7 +28,7 @@ def located_incidents(df: DataFrame) -> DataFrame:
         F.col("latitude").try_cast("double").alias("lat"),
         F.col("longitude").try_cast("double").alias("lon"),
     )
-    finite = (~F.isnan("x")) & (~F.isnan("y")) & (F.col("x") != 0) & (F.col("y") != 0)
+    finite = (F.abs("x") < float("inf")) & (F.abs("y") < float("inf")) & (F.col("x") != 0) & (F.col("y") != 0)
     return coords.where(F.col("x").isNotNull() & F.col("y").isNotNull() & finite)
 
 

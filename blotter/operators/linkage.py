@@ -1,24 +1,18 @@
 """Incidents linked through shared case numbers: connected components.
 
-Ids and case numbers form a bipartite graph.  Components are found by
-min-label propagation run as DataFrame joins and grouped minima: every case
-takes the smallest label of its ids, then every id the smallest label of its
-cases, until no label moves.  Each round is two shuffles over the edge list
-and never pairs up the ids of a case, so a case linking millions of ids costs
-one row per id.  Lineage is cut with a reliable checkpoint in the session's
-checkpoint folder every round, so a lost executor recomputes one round, not
-the whole loop.
+Every id of a case is linked to the case's smallest id, so a case of millions
+of ids costs one row for each and none is paired with another.  Groups are the
+connected components of these links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans.workspace import checkpoint_root
+from blotter.operators.components import connected_components
 
 HEADER_ID = "ID"
-MAX_ROUNDS = 10_000
 
 
 def incident_case_links(raw: DataFrame) -> DataFrame:
@@ -27,40 +21,21 @@ def incident_case_links(raw: DataFrame) -> DataFrame:
     return rows.select("id", "case_number").distinct()
 
 
-def _label(id_col: str = "id"):
-    # Ids compare as whole numbers; the text breaks ties between spellings.
-    return F.struct(F.col(id_col).cast("decimal(38,0)").alias("num"), F.col(id_col).alias("text"))
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label (smallest id, as a struct) of every id in an ``id, case_number`` edge list.
-
-    Each round's labels are written as a reliable checkpoint, so the plan of a
-    round never grows with the number of rounds.  Labels settle after at most
-    as many rounds as the longest chain of linked cases; ``max_rounds`` only
-    guards against a runaway loop, and reaching it is an error, never a
-    partial answer.
-    """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select("id").distinct().withColumn("label", _label()).checkpoint()
-    edges = edges.where(F.col("case_number").isNotNull()).checkpoint()
-    for _ in range(max_rounds):
-        case_min = edges.join(labels, "id").groupBy("case_number").agg(F.min("label").alias("case_label"))
-        proposed = edges.join(case_min, "case_number").groupBy("id").agg(F.min("case_label").alias("proposed"))
-        moved = F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))
-        step = labels.join(proposed, "id", "left").select(
-            "id", F.when(moved, F.col("proposed")).otherwise(F.col("label")).alias("label"), moved.alias("_moved")
-        ).checkpoint()
-        labels = step.drop("_moved")
-        if step.where("_moved").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"case links did not settle within {max_rounds} rounds")
+def _label() -> Column:
+    """Ids compare as whole numbers, other texts after them; the text breaks ties between spellings."""
+    number = F.col("id").try_cast("decimal(38,0)")
+    return F.struct(number.isNull().alias("is_text"), number.alias("num"), F.col("id").alias("text"))
 
 
 def case_linked_incident_groups(raw: DataFrame) -> DataFrame:
     """Per distinct id: its group's smallest id and the group's size."""
-    labels = connected_components(incident_case_links(raw))
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sized, "label").select(
-        "id", F.col("label").getField("text").alias("group_id"), F.col("group_size").cast("bigint")
+    links = incident_case_links(raw).withColumn("label", _label())
+    cases = links.where(F.col("case_number").isNotNull())
+    smallest = cases.groupBy("case_number").agg(F.min("label").alias("smallest"))
+    edges = cases.join(smallest, "case_number").select(F.col("label").alias("a"), F.col("smallest").alias("b"))
+    components = connected_components(edges).withColumnRenamed("node", "label")
+    grouped = links.select("label").distinct().join(components, "label", "left").select(
+        "label.text", F.coalesce("component", "label").getField("text").alias("group_id")
     )
+    sized = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sized, "group_id").select(F.col("text").alias("id"), "group_id", F.col("group_size").cast("bigint"))

@@ -178,17 +178,13 @@ def homicides_per_community_year(df: DataFrame, primary_type: str = HOMICIDE) ->
 def type_change_year_over_year(df: DataFrame) -> DataFrame:
     """Each category's yearly count, last year's count and the change.
 
-    ``n_prev`` is looked up by year minus one, so a gap year gives NULL rather
-    than the count of an older year.
+    ``n_prev`` is kept only if the row before is of the year before, so a gap
+    year gives NULL rather than the count of an older year.
     """
-    counts = grouped_count(df, [TYPE, "year"])
-    prev = counts.select(
-        F.col(TYPE).alias("_t"), (F.col("year") + 1).alias("_y"), F.col("n").alias("n_prev")
-    )
-    joined = counts.join(
-        prev, counts[TYPE].eqNullSafe(prev["_t"]) & (counts["year"] == prev["_y"]), "left"
-    )
-    return joined.select(TYPE, "year", "n", "n_prev", (F.col("n") - F.col("n_prev")).alias("change"))
+    years = Window.partitionBy(TYPE).orderBy("year")
+    is_next = F.lag("year").over(years) == F.col("year") - 1
+    counts = grouped_count(df, [TYPE, "year"]).withColumn("n_prev", F.when(is_next, F.lag("n").over(years)))
+    return counts.select(TYPE, "year", "n", "n_prev", (F.col("n") - F.col("n_prev")).alias("change"))
 
 
 # Offence categories
@@ -240,7 +236,7 @@ def monthly_incident_counts(df: DataFrame) -> DataFrame:
     """Incidents per calendar month ('yyyy-MM') of the wall-clock time."""
     month = F.when(
         F.col("ts").isNotNull(),
-        F.concat_ws("-", F.year("ts").cast("string"), F.lpad(F.month("ts").cast("string"), 2, "0")),
+        F.concat_ws("-", F.lpad(F.year("ts").cast("string"), 4, "0"), F.lpad(F.month("ts").cast("string"), 2, "0")),
     )
     return grouped_count(df.withColumn("incident_month", month), "incident_month")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import reports, sketches
 from blotter.operators.cleaning import clean_incidents
+from blotter.plans.workspace import write_partitioned_by_year
 from blotter.sources.extracts import read_area_lookup, read_incident_extracts
 
 # Reports of the full run, by output folder name.
@@ -84,8 +85,7 @@ def full_report_run(spark: SparkSession, extracts_path: str, areas_path: str, ou
     raw = read_incident_extracts(spark, extracts_path, csv_options)
     areas = read_area_lookup(spark, areas_path, csv_options)
     clean_path = f"{out}/{CLEAN_TABLE}"
-    clean_incidents(raw, areas, dedupe=dedupe).write.mode("errorifexists").partitionBy("year").parquet(clean_path)
-    clean = spark.read.parquet(clean_path)
+    clean = write_partitioned_by_year(clean_incidents(raw, areas, dedupe=dedupe), clean_path)
 
     def write_report(name: str) -> tuple[str, str, int]:
         path = f"{out}/{name}"

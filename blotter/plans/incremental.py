@@ -2,26 +2,23 @@
 
 Layout under ``table_dir``::
 
-    data/source=<file key>/year=<year>/part-*.parquet   clean rows of one file
-    loaded/<file key>/part-*.json                        one ledger row per loaded file
-
-A file's rows always go to its own ``source=`` folder, written in overwrite
-mode, so loading the same file again replaces its rows instead of adding them.
-The ledger row is written only after the file's rows are committed; a run
-stopped in between leaves a folder without a ledger row, and the next run
-loads that file again, overwriting the partial folder.  Files named in the
-ledger are skipped.  Nothing is ever appended in place, so a stop at any
-point neither loses nor doubles a file.
-
-The clean table is every ``source=`` folder that has a ledger row, read as
-one Parquet table, still partitioned by year.
+    data/source=<load>/year=<year>/part-*.parquet   clean rows of one load of one file
+    loaded/<load>/part-*.json                        one ledger row per finished load
+
+Every load of a file writes to a new folder, and its ledger row follows only
+when the rows are committed.  The table is the newest finished load of each
+file.  So a stop at any point, also while a file is loaded once more, neither
+loses nor doubles its rows: the folder without a ledger row is left out.
+Files named in the ledger are not loaded again unless asked for.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +30,7 @@ from blotter.sources.extracts import read_incident_extracts
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_key", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
+    T.StructField("source", T.StringType(), False),
     T.StructField("loaded_at", T.TimestampType(), False),
 ])
 
@@ -47,7 +45,7 @@ def file_key(path: str) -> str:
 
 def list_extract_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files a path, folder or glob names, from the file index alone (no data is read)."""
-    return sorted(spark.read.text(pattern).inputFiles())
+    return sorted(map(unquote, spark.read.text(pattern).inputFiles()))
 
 
 def _data_dir(table_dir: str) -> str:
@@ -75,20 +73,28 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def pending_files(spark: SparkSession, files: Iterable[str], table_dir: str) -> list[str]:
     """The given files that the ledger does not name yet, in the given order."""
-    done = {r.file_key for r in loaded_files(spark, table_dir).select("file_key").distinct().collect()}
-    return [f for f in files if file_key(f) not in done]
+    files = list(files)
+    if not files:
+        return []
+    asked = spark.createDataFrame([(file_key(f),) for f in files], "file_key string")
+    pending = {r.file_key for r in asked.join(loaded_files(spark, table_dir), "file_key", "left_anti").collect()}
+    return [f for f in files if file_key(f) in pending]
 
 
 def load_file(spark: SparkSession, path: str, areas: DataFrame, table_dir: str,
               csv_options: dict | None = None) -> None:
-    """Clean one extract file into its own folder of the table, then record it in the ledger."""
+    """Clean one extract file into a new folder of the table, then record it in the ledger.
+
+    Until the record is written, an earlier load of the file stays current.
+    """
     key = file_key(path)
+    source = f"{key}-{uuid.uuid4().hex}"
     clean = clean_incidents(read_incident_extracts(spark, path, csv_options), areas)
-    clean.write.mode("overwrite").partitionBy("year").parquet(f"{_data_dir(table_dir)}/source={key}")
-    record = spark.createDataFrame([(key, path)], "file_key string, path string").select(
-        "file_key", "path", F.current_timestamp().alias("loaded_at")
+    clean.hint("rebalance", F.col("year")).write.partitionBy("year").parquet(f"{_data_dir(table_dir)}/source={source}")
+    record = spark.createDataFrame([(key, path, source)], "file_key string, path string, source string").select(
+        "file_key", "path", "source", F.current_timestamp().alias("loaded_at")
     )
-    record.coalesce(1).write.mode("overwrite").json(f"{_ledger_dir(table_dir)}/{key}")
+    record.coalesce(1).write.json(f"{_ledger_dir(table_dir)}/{source}")
 
 
 def load_extracts(spark: SparkSession, files: Sequence[str], areas: DataFrame, table_dir: str,
@@ -108,15 +114,15 @@ def load_extracts(spark: SparkSession, files: Sequence[str], areas: DataFrame, t
 
 
 def clean_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The loaded clean table: rows of every file in the ledger, with ``schema``'s columns.
+    """The loaded clean table: rows of the newest finished load of every file, with ``schema``'s columns.
 
-    Folders of a stopped load are left out until their file is loaded again.
-    The ledger holds one key per file, so the filter is a list of partition
-    values that prunes folders before any data is read.
+    The join to the ledger is on the folder's partition value, so folders of
+    stopped and replaced loads need not be read.
     """
-    keys = [r.file_key for r in loaded_files(spark, table_dir).select("file_key").distinct().collect()]
     data = _data_dir(table_dir)
-    if not keys:
+    if not _exists(spark, data):
         return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", data).parquet(data).where(F.col("source").isin(keys))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    current = loaded_files(spark, table_dir).groupBy("file_key").agg(F.max_by("source", F.struct("loaded_at", "source")).alias("source"))
+    stored_schema = T.StructType([*schema.fields, T.StructField("source", T.StringType())])
+    rows = spark.read.schema(stored_schema).option("basePath", data).parquet(data)
+    return rows.join(current.select("source"), "source").select(*schema.names)

@@ -21,7 +21,7 @@ from blotter.plans.tables import (
     raw_incidents,
     table_files,
 )
-from blotter.plans.workspace import run_folder
+from blotter.plans.workspace import run_folder, write_partitioned_by_year
 from blotter.streaming import counts as stream_counts
 from blotter.streaming import updates as stream_updates
 
@@ -30,13 +30,6 @@ def _clean(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFr
     return cleaning.clean_incidents(raw_incidents(spark, tables_dir), raw_areas(spark, tables_dir), dedupe=dedupe)
 
 
-def write_partitioned_by_year(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet partitioned by year and return it read back, columns in order."""
-    df.write.mode("errorifexists").partitionBy("year").parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*df.columns)
-
-
 # Raw-table profiles
 
 def distinct_primary_types_raw(spark, tables_dir):
@@ -121,7 +114,7 @@ def quarantine_rejected_rows(spark, tables_dir):
     rejected = cleaning.quarantine_rejected_rows(raw_incidents(spark, tables_dir), raw_areas(spark, tables_dir))
     path = run_folder(spark, "quarantine_rejected_rows")
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select(*rejected.columns)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 # Reports over the clean table

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +49,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_partitioned_by_year(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet partitioned by year and return it read back, columns in order.
+
+    Rows of a year are gathered first, so that each year has few files; large
+    years are split.  The known schema reads a table without rows as well.
+    """
+    df.hint("rebalance", F.col("year")).write.mode("errorifexists").partitionBy("year").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

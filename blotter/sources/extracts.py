@@ -10,9 +10,12 @@ the cleaning step.
 
 from __future__ import annotations
 
+import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Raw extract columns, in file order, under their table names.
 INCIDENT_COLUMNS = (
@@ -52,15 +55,28 @@ def column_name(header: str) -> str:
     return _RENAMED_HEADERS.get(name, name)
 
 
+def _header(spark: SparkSession, uri: str, separator: str) -> list[str]:
+    """The fields of a file's first line, read alone."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return next(csv.reader([reader.readLine() or ""], delimiter=separator), [])
+    finally:
+        reader.close()
+
+
 def _read_text_csv(spark: SparkSession, path: str, names: tuple[str, ...], options: dict | None) -> DataFrame:
     opts = dict(CSV_OPTIONS)
     opts.update(options or {})
-    # Without a schema and without inference Spark reads only one header line
-    # to learn the column count; every column is a string.
-    df = spark.read.options(**opts).csv(path)
-    headers = df.columns
+    # The widest header of all files names the columns, so that none is lost.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        read = lambda uri: _header(spark, uri, opts.get("sep", ","))
+        headers = max(pool.map(read, sorted(spark.read.text(path).inputFiles())), key=len, default=[])
     out = [names[i] if i < len(names) else column_name(h) for i, h in enumerate(headers)]
-    return df.toDF(*out)
+    return spark.read.options(**opts).schema(T.StructType([T.StructField(name, T.StringType()) for name in out])).csv(path)
 
 
 def read_incident_extracts(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:

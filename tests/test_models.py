@@ -44,17 +44,17 @@ def test_located_incidents_skips_unreadable_coordinates(spark):
     assert [(r.x, r.y) for r in hotspots.located_incidents(df).collect()] == [(1.0, 2.0)]
 
 
-def brute_force_forecast(daily: pd.DataFrame, horizon: int, weeks: int) -> dict:
-    last = daily["incident_date"].max()
+def brute_force_forecast(daily: pd.DataFrame, horizon: int, weight) -> dict:
+    """Per district and day: weighted mean of the same weekday's counts, ``weight(weeks ago)``, quiet days as 0."""
+    counts = {(r.district, r.incident_date): r.n for r in daily.itertuples()}
+    last, first = daily["incident_date"].max(), daily["incident_date"].min()
+    weights = [weight(k) for k in range((last - first).days // 7 + 1)]
     out = {}
     for district in daily["district"].unique():
-        mine = daily[daily["district"] == district].set_index("incident_date")["n"]
-        days = [last - dt.timedelta(days=i) for i in range(weeks * 7)]
-        history = pd.Series([mine.get(d, 0) for d in days], index=days)
-        for h in range(1, horizon + 1):
-            day = last + dt.timedelta(days=h)
-            same = [v for d, v in history.items() if d.weekday() == day.weekday()]
-            out[(district, day)] = sum(same) / len(same)
+        for ahead in range(1, horizon + 1):
+            newest = last + dt.timedelta(days=(ahead - 1) % 7 - 6)
+            seen = (w * counts.get((district, newest - dt.timedelta(weeks=k)), 0) for k, w in enumerate(weights))
+            out[district, last + dt.timedelta(days=ahead)] = sum(seen) / sum(weights)
     return out
 
 
@@ -66,11 +66,11 @@ def test_forecast_matches_brute_force_on_rows_built_here(spark):
     rows += [(1, None)]
     df = spark.createDataFrame(rows, "district int, ts timestamp_ntz")
     got = {(r.district, r.forecast_date): r.n_forecast
-           for r in forecast.daily_incident_forecast(df, horizon=10, weeks=3).collect()}
+           for r in forecast.daily_incident_forecast(df, horizon=10, half_life=3).collect()}
     daily = df.where("ts is not null").groupBy("district", F.to_date("ts").alias("incident_date")).agg(
         F.count(F.lit(1)).alias("n")
     ).toPandas()
-    want = brute_force_forecast(daily, 10, 3)
+    want = brute_force_forecast(daily, 10, lambda k: 0.5 ** (k / 3))
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
@@ -79,7 +79,7 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     clean = clean_at(spark, "sf0.1")
     cut = dt.date(2016, 12, 3)
     history = clean.where(F.to_date("ts") <= F.lit(cut))
-    got = forecast.daily_incident_forecast(history, horizon=28, weeks=8).toPandas()
+    got = forecast.daily_incident_forecast(history, horizon=28).toPandas()
     actual = clean.where((F.to_date("ts") > F.lit(cut)) & (F.to_date("ts") <= F.lit(cut + dt.timedelta(days=28))))
     actual = actual.groupBy("district", F.to_date("ts").alias("forecast_date")).count().toPandas()
     merged = got.merge(actual, on=["district", "forecast_date"], how="left").fillna({"count": 0})
@@ -90,6 +90,10 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     flat = merged.merge(long_mean, on="district")
     flat_error = (flat["flat"] - flat["count"]).abs().mean()
     assert model_error <= flat_error * 1.05
+    daily = history.groupBy("district", F.to_date("ts").alias("incident_date")).agg(F.count(F.lit(1)).alias("n")).dropna().toPandas()
+    recent = brute_force_forecast(daily, 28, lambda k: k < 8)
+    recent_error = sum(abs(recent[r.district, r.forecast_date] - r.count_) for r in merged.rename(columns={"count": "count_"}).itertuples()) / len(merged)
+    assert model_error <= recent_error * 1.01
 
 
 def test_arrest_model_held_out_auc(spark):
