@@ -30,4 +30,5 @@ def hashed_sample(rows: DataFrame, most: int, key: str) -> DataFrame:
     """
     share = min(1.0, (2 * most + 1_000) / max(1, rows.count()))
     order = F.xxhash64(F.lit("sample"), F.col(key))
-    return rows.where(order <= int(share * (2**64 - 1)) - 2**63).orderBy(order, key).limit(most)
+    highest = min(2**63 - 1, int(share * 2**64) - 2**63)
+    return rows.where(order <= highest).orderBy(order, key).limit(most)
