@@ -57,6 +57,12 @@ def whole_number(c: Column | str, data_type=None) -> Column:
     return _integer_text(c, AREA_NUMBER_PATTERN)
 
 
+def finite_number(c: Column | str) -> Column:
+    """Double from decimal text; NULL for other text, NaN and infinities."""
+    value = _as_column(c).try_cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def normalized_primary_type(c: Column | str) -> Column:
     """Merge the non-criminal spellings and every narcotic category.
 
@@ -89,7 +95,7 @@ def incident_time(c: Column | str) -> Column:
     c = _as_column(c)
     pattern = F.lit(INCIDENT_TIME_PATTERN)
     return F.when(
-        F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern)
+        c.rlike(r"[AP]M\z") & F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern)
     )
 
 

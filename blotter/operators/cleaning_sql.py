@@ -9,7 +9,7 @@ both and compare the rows.  ``CLEAN_INCIDENTS_CTE`` is the clean table as a
 # Pattern texts, the same as the Spark rules use.
 DISTRICT_RE = r"'^([+-]?[0-9]+)([.][0-9]*)?$'"
 WHOLE_RE = r"'^([+-]?[0-9]+)([.]0*)?$'"
-TIME_RE = r"'(?i)[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)'"
+TIME_RE = r"'[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)'"
 
 DISTRICT_EXPR = f"TRY_CAST(regexp_extract(trim(district), {DISTRICT_RE}, 1) AS INTEGER)"
 YEAR_EXPR = f"TRY_CAST(regexp_extract(year, {WHOLE_RE}, 1) AS INTEGER)"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.reports import daily_counts_by_district, location_counts
+from blotter.plans.workspace import stored
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -40,9 +41,9 @@ def approx_daily_count_quantiles_by_district(df: DataFrame, accuracy: int = QUAN
 def heavy_hitter_locations(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Non-NULL place categories holding at least ``share`` of all clean incidents.
 
-    Counts are exact grouped counts (map-side combined); the total is a scalar
-    subquery over those counts, evaluated once and never collected into Python.
+    Counts are exact grouped counts (map-side combined), stored so that the
+    incidents are read once; the total is a scalar subquery over them.
     """
-    counts = location_counts(df)
+    counts = stored(location_counts(df), "place-counts")
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("location_description").isNotNull() & (F.col("n") >= total * F.lit(share)))

@@ -17,13 +17,13 @@ UPDATED_FIELDS = ("primary_type", "location_description", "arrest", "district",
 STATE_COLUMNS = ("id", *UPDATED_FIELDS, "last_updated")
 
 
-def incident_base(clean: DataFrame) -> DataFrame:
-    """One row per non-NULL incident id with its correctable fields.
+def incident_base(clean: DataFrame, *others: str) -> DataFrame:
+    """One row per non-NULL incident id with its correctable fields and the ``others``.
 
     Rows of one id agree on these fields (an area listed twice in the lookup
     only repeats the row), so any one row stands for the id.
     """
-    return clean.where(F.col("id").isNotNull()).select("id", *UPDATED_FIELDS).dropDuplicates(["id"])
+    return clean.where(F.col("id").isNotNull()).select("id", *UPDATED_FIELDS, *others).dropDuplicates(["id"])
 
 
 def _latest(field: str) -> Column:
@@ -49,8 +49,8 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Base fields overridden by the latest change of each field; ids without changes unchanged."""
+def apply_changes(base: DataFrame, changes: DataFrame, *others: str) -> DataFrame:
+    """Base fields overridden by the latest change of each field; ids without changes and ``others`` unchanged."""
     c = changes.select(
         F.col("id").alias("_cid"), *[F.col(f).alias(f"_new_{f}") for f in UPDATED_FIELDS], "last_updated"
     )
@@ -59,6 +59,7 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
         "id",
         *[F.coalesce(F.col(f"_new_{f}"), base[f]).alias(f) for f in UPDATED_FIELDS],
         F.col("last_updated"),
+        *others,
     )
 
 

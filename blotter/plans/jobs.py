@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import arrest_model, cleaning, forecast, hotspots, linkage, reports, sketches, updates
+from blotter.operators import (
+    arrest_model,
+    boundaries,
+    cleaning,
+    forecast,
+    history,
+    hotspots,
+    linkage,
+    profiles,
+    reports,
+    sketches,
+    surges,
+    updates,
+)
 from blotter.plans.tables import (
     INCIDENT_REPORTS,
     INCIDENT_UPDATES,
@@ -91,6 +104,10 @@ def multi_incident_cases(spark, tables_dir):
     return reports.multi_incident_cases(raw_incidents(spark, tables_dir))
 
 
+def profile_incident_extracts(spark, tables_dir):
+    return profiles.profile_columns(raw_incidents(spark, tables_dir))
+
+
 # Clean tables and validation outputs
 
 def clean_incidents(spark, tables_dir):
@@ -117,6 +134,14 @@ def quarantine_rejected_rows(spark, tables_dir):
     return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
+def locate_incidents_in_areas(spark, tables_dir):
+    return boundaries.locate_incidents_in_areas(raw_incidents(spark, tables_dir), raw_areas(spark, tables_dir))
+
+
+def rescue_rejected_incidents(spark, tables_dir):
+    return boundaries.rescue_rejected_incidents(raw_incidents(spark, tables_dir), raw_areas(spark, tables_dir))
+
+
 # Reports over the clean table
 
 def _report(fn):
@@ -170,6 +195,17 @@ lowest_homicide_communities = _report(reports.lowest_homicide_communities)
 highest_homicide_communities = _report(reports.highest_homicide_communities)
 
 
+# Bursts of incidents
+
+def near_repeat_incidents(spark, tables_dir):
+    return surges.near_repeat_incidents(_clean(spark, tables_dir))
+
+
+def district_surge_days(spark, tables_dir):
+    """Days with unusually many incidents; raw rows that repeat another count once."""
+    return surges.district_surge_days(_clean(spark, tables_dir, dedupe=True))
+
+
 # Sketches
 
 approx_distinct_locations = _report(sketches.approx_distinct_locations)
@@ -204,6 +240,14 @@ def correction_counts_per_field(spark, tables_dir):
     return updates.correction_counts_per_field(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
 
 
+def incident_version_history(spark, tables_dir):
+    return history.incident_version_history(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
+
+
+def restated_reports(spark, tables_dir):
+    return history.restated_reports(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
+
+
 def late_corrections_per_field(spark, tables_dir):
     return updates.late_corrections_per_field(incident_updates(spark, tables_dir))
 

@@ -14,7 +14,8 @@ import csv
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw extract columns, in file order, under their table names.
@@ -95,18 +96,52 @@ def read_area_lookup(spark: SparkSession, path: str, options: dict | None = None
     return _read_text_csv(spark, path, AREA_COLUMNS, options)
 
 
-def infer_extract_schema(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
-    """Extract files read with column types inferred from the data.
+# Column types from narrow to wide; a column of whole numbers and fractions is 'double'.
+COLUMN_TYPES = ("int", "bigint", "double", "boolean", "string")
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _STRING = range(len(COLUMN_TYPES))
 
-    This costs a full extra pass over the files, and one dirty line turns a
-    numeric column into text; the cleaning step does not rely on it.  Column
-    names follow :func:`column_name`.
+
+def column_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type that all values of each text column fit, found in one pass over all rows.
+
+    NULL and empty values fit every type; a column without others is 'string'.
     """
-    opts = dict(CSV_OPTIONS)
-    opts.update({"inferSchema": "true"})
-    opts.update(options or {})
-    df = spark.read.options(**opts).csv(path)
-    return df.toDF(*[column_name(c) for c in df.columns])
+    def kind(name: str) -> Column:
+        c = F.col(name)
+        whole = c.rlike(r"^[+-]?[0-9]+\z")
+        return (
+            F.when(whole & c.try_cast("int").isNotNull(), _INT)
+            .when(whole & c.try_cast("bigint").isNotNull(), _BIGINT)
+            .when(c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"), _DOUBLE)
+            .when(F.lower(c).isin("true", "false"), _BOOLEAN)
+            .when(c != "", _STRING)
+        )
+
+    found = text.agg(*[F.struct(F.min(kind(c)), F.max(kind(c))).alias(c) for c in text.columns]).first()
+    # Truth values and numbers have only text in common.
+    return {
+        name: COLUMN_TYPES[_STRING if high is None or (high == _BOOLEAN and low != high) else high]
+        for name, (low, high) in zip(text.columns, found)
+    }
+
+
+def typed_table(text: DataFrame) -> DataFrame:
+    """A text table with every column cast to the narrowest type that all its values fit.
+
+    This costs an extra pass over the files, and one dirty line turns a numeric
+    column into text; the cleaning step does not rely on it.
+    """
+    return text.select(*[F.col(c).try_cast(kind).alias(c) for c, kind in column_types(text).items()])
+
+
+def infer_extract_schema(spark: SparkSession, extracts_path: str, lookup_path: str, options: dict | None = None) -> DataFrame:
+    """``table_name, column_name, type`` of the extracts and the area lookup, with types inferred from all data."""
+    tables = {
+        "incident_reports": typed_table(read_incident_extracts(spark, extracts_path, options)),
+        "community_areas": typed_table(read_area_lookup(spark, lookup_path, options)),
+    }
+    rows = [(table, f.name, f.dataType.simpleString()) for table, df in tables.items() for f in df.schema]
+    return spark.createDataFrame(rows, "table_name string, column_name string, type string")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

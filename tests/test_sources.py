@@ -57,11 +57,24 @@ def test_read_area_lookup(spark):
 
 
 def test_inferred_types(spark):
-    folder = tempfile.mkdtemp(prefix="extracts-")
-    write(folder, "a.csv", [HEADER, LINE_A, LINE_A])
-    df = extracts.infer_extract_schema(spark, folder)
-    types = dict(df.dtypes)
-    assert types["id"] == "int" and types["arrest"] == "boolean" and types["latitude"] == "double"
+    rows = [("1", "+7", "1.5", "TRUE", "1", None), ("", "3000000000", "-2", "false", "true", ""), ("0012", None, ".5", None, None, None)]
+    text = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    typed = extracts.typed_table(text)
+    assert dict(typed.dtypes) == {"a": "int", "b": "bigint", "c": "double", "d": "boolean", "e": "string", "f": "string"}
+    assert [r.a for r in typed.collect()] == [1, None, 12]
+
+
+def test_schema_of_extracts_and_lookup(spark):
+    incidents, lookup = (tempfile.mkdtemp(prefix="extracts-") for _ in range(2))
+    write(incidents, "a.csv", [HEADER, LINE_A, LINE_A])
+    write(incidents, "b.csv", [HEADER, LINE_B])
+    write(lookup, "areas.csv", ["AREA_NUM_1,COMMUNITY", "76,OHARE"])
+    rows = extracts.infer_extract_schema(spark, incidents, lookup).collect()
+    types = {(r.table_name, r.column_name): r.type for r in rows}
+    assert len(rows) == len(types) == len(extracts.INCIDENT_COLUMNS) + 2
+    assert types["incident_reports", "id"] == "int" and types["incident_reports", "latitude"] == "double"
+    assert types["incident_reports", "arrest"] == "boolean" and types["incident_reports", "location"] == "string"
+    assert types["community_areas", "area_num_1"] == "int" and types["community_areas", "community"] == "string"
 
 
 def test_column_names():
