@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.rules import finite_number
 from blotter.operators.reports import daily_counts_by_district
+from blotter.plans.workspace import stored
 
 NEAR_DAYS = 14
 NEAR_DISTANCE = 1000
@@ -48,11 +49,12 @@ def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: flo
     incidents at one place cost a row each and never meet in pairs.
     """
     seconds = days * 86_400
-    incidents = clean.where(F.col("id").isNotNull()).select(
+    located = clean.where(F.col("id").isNotNull()).select(
         "id", "primary_type", "ts", finite_number("x_coordinate").alias("x"), finite_number("y_coordinate").alias("y")
     ).dropna().dropDuplicates(["id"])
     at = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', ts)")
-    moments = incidents.groupBy("primary_type", "x", "y", at.alias("at")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+    incidents = stored(located.withColumn("at", at), "located-incidents")
+    moments = incidents.groupBy("primary_type", "x", "y", "at").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "period", F.floor(F.col("at") / seconds)
     )
     cell = [F.floor(F.col(c) / distance) for c in ("x", "y")]
@@ -73,4 +75,4 @@ def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: flo
     prior = near.join(counts, ["primary_type", "near_period", "near_x", "near_y"]).select(
         *place, "at", is_own.alias("is_own"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_prior")
     ).where("is_own")
-    return incidents.withColumn("at", at).join(prior, [*place, "at"]).select("id", "primary_type", "ts", "n_prior")
+    return incidents.join(prior, [*place, "at"]).select("id", "primary_type", "ts", "n_prior")
