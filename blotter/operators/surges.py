@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,14 +55,14 @@ def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: flo
     moments = incidents.groupBy("primary_type", "x", "y", "at").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "period", F.floor(F.col("at") / seconds)
     )
-    cell = [F.floor(F.col(c) / distance) for c in ("x", "y")]
+    # Cells are twice as wide as the distance, so the surroundings of a place lie in two by two of them at most.
+    cell = lambda c, shift=0: F.floor((F.col(c) + shift) / (2 * distance))
+    touched = lambda c: F.explode(F.sequence(cell(c, -distance), cell(c, distance)))
     places = moments.select("primary_type", "period", "x", "y").distinct()
-    own = places.select("primary_type", "period", "x", "y", cell[0].alias("cell_x"), cell[1].alias("cell_y"))
-    steps = F.explode(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip("pxy", s)]) for s in product((0, 1), (-1, 0, 1), (-1, 0, 1))]))
-    around = places.select("*", steps.alias("step")).select(
-        "primary_type", (F.col("period") + F.col("step.p")).alias("period"), F.col("period").alias("near_period"),
-        F.col("x").alias("near_x"), F.col("y").alias("near_y"),
-        F.try_add(cell[0], F.col("step.x")).alias("cell_x"), F.try_add(cell[1], F.col("step.y")).alias("cell_y"),
+    own = places.select("*", cell("x").alias("cell_x"), cell("y").alias("cell_y"))
+    around = places.select("*", touched("x").alias("cell_x")).select("*", touched("y").alias("cell_y")).select(
+        "primary_type", F.explode(F.array("period", F.col("period") + 1)).alias("period"), F.col("period").alias("near_period"),
+        F.col("x").alias("near_x"), F.col("y").alias("near_y"), "cell_x", "cell_y",
     )
     dx, dy = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
     near = own.join(around, ["primary_type", "period", "cell_x", "cell_y"]).where(dx * dx + dy * dy <= distance * distance)
