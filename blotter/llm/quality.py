@@ -35,7 +35,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Widths of the bands in standard deviations, as estimated from the quartiles.
 BAND = 6.0
-#: Least documents of one language and length whose medians make a band; below it, none is rejected by them.
+#: Least distinct texts of one language and length whose medians make a band; below it, none is rejected by them.
 LEAST_DOCUMENTS = 50
 #: Letters that tell scripts apart, for documents without a language.
 SCRIPTS = {
@@ -153,8 +153,8 @@ def measured_documents(docs: DataFrame, carried: list[str] | None = None, vocabu
     """Measures of every whole text, beside ``row`` with the ``carried`` columns (default: all)."""
     measure = _measures(docs, vocabularies)
     row = F.struct(*(carried or ["*"]))
-    return docs.select(row.alias("row"), language_or_script(F.col("lang"), F.col("text")).alias("kind"), measure("text").alias("m")).select(
-        "row", "kind", "m.*"
+    return docs.select(row.alias("row"), language_or_script(F.col("lang"), F.col("text")).alias("kind"), F.xxhash64("text").alias("text_hash"), measure("text").alias("m")).select(
+        "row", "kind", "text_hash", "m.*"
     ).withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
@@ -164,13 +164,14 @@ def measured_documents(docs: DataFrame, carried: list[str] | None = None, vocabu
 def judged(measured: DataFrame, band: float = BAND, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``measured`` with ``kept``: passes the plain rules and lies within the bands of its kind.
 
-    A band is the median of all documents of one language and length that pass
-    the plain rules, plus and minus ``band`` standard deviations.  Characters
+    A band is the median of all distinct texts of one language and length that pass
+    the plain rules, so copies of one text do not narrow it, plus and minus ``band`` standard deviations.  Characters
     per token are held on both sides, byte tokens per character above, the
     entropy of tokens below.
     """
     values = ("chars_per_token", "byte_share", "token_entropy")
-    quartiles = measured.where(~F.col("base_failed")).groupBy("kind", "length_class").agg(
+    distinct = measured.where(~F.col("base_failed")).groupBy("kind", "length_class", "text_hash").agg(*(F.max(v).alias(v) for v in values))
+    quartiles = distinct.groupBy("kind", "length_class").agg(
         F.count(F.lit(1)).alias("n"), *(F.percentile(F.round(v, 3), [0.25, 0.5, 0.75]).alias(f"q_{v}") for v in values)
     ).where(F.col("n") >= least_documents).drop("n")
 

@@ -38,3 +38,15 @@ def test_junk_goes_and_prose_stays(spark):
     kept = {r.doc_id for r in keep_good_documents(docs).collect()}
     good = {r[0] for r in rows if r[0] % 20 and not expected(r[1])[5]}
     assert kept <= good and len(kept) >= 0.97 * len(good) > 100
+
+
+def test_copies_of_one_text_do_not_narrow_the_bands(spark):
+    rng = random.Random(3)
+    # Texts that mix common and rare words in different shares, all of one length class.
+    rare = "zygote quixotic fjord sphinx gazebo oxygen rhubarb jukebox".split()
+    text = lambda share: " ".join(rng.choice(rare) + str(rng.randrange(10)) if rng.random() < share else prose(rng, 1).strip() for _ in range(120))
+    own = [(i, text(i / 400), "en", "s", 1) for i in range(100)]
+    alone = {r.doc_id for r in keep_good_documents(spark.createDataFrame(own, SCHEMA)).collect()}
+    copies = [(1_000 + i, own[0][1], "en", "s", 1) for i in range(300)]
+    kept = {r.doc_id for r in keep_good_documents(spark.createDataFrame(own + copies, SCHEMA)).collect()}
+    assert len(alone) >= 90 and {i for i in kept if i < 1_000} == alone
