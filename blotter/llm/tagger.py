@@ -11,8 +11,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Characters of a window, and from one window's start to the next one's.
-WINDOW, STEP = 64, 32
+#: Characters of a window, and from one window's start to the next one's: any span of up to 49 characters lies whole in one.
+WINDOW, STEP = 64, 16
 HIDDEN = 24
 #: Windows decoded together, to bound memory.
 BATCH = 4_096
@@ -161,7 +161,7 @@ class Tagger:
         found: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
         places = [
             (row, at, min(end, at + WINDOW))
-            for row, own in enumerate(regions) for start, end in own for at in range(start, max(start + 1, end - STEP), STEP)
+            for row, own in enumerate(regions) for start, end in own for at in range(start, max(start + 1, end - WINDOW + STEP), STEP)
         ]
         for a in range(0, len(places), BATCH):
             part = places[a : a + BATCH]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm.personal import KINDS, _digits, find_personal_data, labelled_examples, luhn, pattern_spans, train_tagger
-from blotter.llm.tagger import Tagger, best_apart
+from blotter.llm.tagger import Tagger, best_apart, classes
 
 
 def direct_spans(text: str) -> list[tuple[int, int, int]]:
@@ -79,6 +79,28 @@ def test_best_apart_keeps_the_highest_total():
     assert best_apart([(0, 0, 5, 2.0), (1, 3, 9, 3.0), (0, 8, 12, 2.0), (2, 20, 22, -1.0)]) == [(0, 0, 5), (0, 8, 12)]
 
 
+class WholeAddresses(Tagger):
+    """Tags the made-up address where a window holds all of it."""
+
+    address = "2001:0db8:85a3:08d3:1319:8a2e:0370:7344"
+
+    def decode(self, windows):
+        tags, own = np.zeros(windows.shape, int), classes(self.address)
+        for row, window in enumerate(windows):
+            for at in range(len(window) - len(own) + 1):
+                if (window[at : at + len(own)] == own).all():
+                    tags[row, at : at + len(own)] = [1] + [2] * (len(own) - 1)
+        return tags, (tags > 0).astype(float)
+
+
+def test_a_long_address_is_read_whole_at_every_offset():
+    address = WholeAddresses.address
+    for before in range(130):
+        for after in (0, 5, 70):
+            text = f"{'7' * before}{address}{'x' * after}"
+            assert WholeAddresses(1).find([text], [[(0, len(text))]]) == [[(0, before, before + len(address))]]
+
+
 def test_documents(spark, tagger, odd_docs, no_docs):
     text = "Ünï: write to jo.doe@mail.example.com or +1 (017) 555-7713,\n or call (017) 555-7713 today; 10.0.0.1 token 04dbebab91ab85687d33eeaaf9ac699e1188f962"
     docs = spark.createDataFrame([(1, text), (None, text), (2, None), (3, "")], "doc_id long, text string")
