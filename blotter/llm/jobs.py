@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import bpe, cotraining, licenses, lines, mixing, neighbours, personal, quality, sharding, simhash
+from blotter.llm import bpe, cotraining, infill, licenses, lines, mixing, neighbours, personal, quality, sharding, simhash, topk
 from blotter.plans.tables import read_named
 
 SHARDS = 16
 NEAREST = 5
 #: Every so many vectors are queries.
 QUERY_STEP = 50
+#: Scores asked for in exact search, and every so many vectors are its queries.
+HIGHEST, EXACT_QUERY_STEP = 20, 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +85,17 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest_neighbours(read_named(spark, tables_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0, NEAREST)
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty other vectors with the highest whole-number inner product for every twentieth one, exactly."""
+    return topk.highest_products(read_named(spark, tables_dir, "embeddings"), F.col("vec_id") % EXACT_QUERY_STEP == 0, HIGHEST)
+
+
+def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, cut lengths and digests of every document as a fill-in-the-middle example."""
+    examples = infill.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text"))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return examples.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
