@@ -21,6 +21,10 @@ AREA_NUMBER_PATTERN = r"^([+-]?[0-9]+)([.]0*)?\z"
 
 # Incident time as exported: two-digit month, day, hour on the 12-hour clock.
 INCIDENT_TIME_PATTERN = "MM/dd/yyyy hh:mm:ss a"
+INCIDENT_TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M\z"
+
+# Decimal text for coordinates: digits with an optional sign, dot and power of ten.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Offence category spellings merged into one category.
 NON_CRIMINAL_SPELLINGS = ("NON - CRIMINAL", "NON-CRIMINAL", "NON-CRIMINAL (SUBJECT SPECIFIED)")
@@ -58,9 +62,10 @@ def whole_number(c: Column | str, data_type=None) -> Column:
 
 
 def finite_number(c: Column | str) -> Column:
-    """Double from decimal text; NULL for other text, NaN and infinities."""
-    value = _as_column(c).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    """Double from decimal text, blanks around it ignored; NULL for other text and numbers beyond the range."""
+    text = F.trim(_as_column(c).cast("string"))
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def normalized_primary_type(c: Column | str) -> Column:
@@ -88,14 +93,15 @@ def arrest_flag(c: Column | str, data_type=None) -> Column:
 def incident_time(c: Column | str) -> Column:
     """Wall-clock timestamp (no zone) from the exported time text; NULL if invalid.
 
-    ``try_to_timestamp`` screens the text without raising; the value itself is
+    Month, day and time must have two digits each and the year four, without
+    signs.  ``try_to_timestamp`` screens the text without raising; the value itself is
     read by ``to_timestamp_ntz`` so that a daylight-saving gap in the session
     zone cannot move it.
     """
     c = _as_column(c)
     pattern = F.lit(INCIDENT_TIME_PATTERN)
     return F.when(
-        c.rlike(r"[AP]M\z") & F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern)
+        c.rlike(INCIDENT_TIME_SHAPE) & F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern)
     )
 
 

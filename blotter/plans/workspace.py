@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Bytes of a row group that a task gathers before it writes them: small, as tables may hold long texts.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, setting a local one if unset."""
@@ -47,7 +50,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the known schema, so that a table without rows comes back empty.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,7 +35,8 @@ AREA_COLUMNS = (
 # Header names whose table name is not simply the lower-cased header.
 _RENAMED_HEADERS = {"id": "id", "date": "date_text"}
 
-# CSV dialect of the exports: RFC 4180 quoting, quotes escaped by doubling.
+# CSV dialect of the exports: RFC 4180 quoting, quotes escaped by doubling;
+# a quoted field may hold line breaks, so each file is read by one task.
 # An empty unquoted field is NULL and a quoted empty field ("") is the empty
 # string.  Spark turns any field equal to ``nullValue`` into NULL, and the
 # parser hands back ``nullValue`` for empty unquoted fields, so a character
@@ -44,7 +45,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "nullValue": "\u0000",
 }
@@ -69,31 +70,40 @@ def _header(spark: SparkSession, uri: str, separator: str) -> list[str]:
         reader.close()
 
 
-def _read_text_csv(spark: SparkSession, path: str, names: tuple[str, ...], options: dict | None) -> DataFrame:
+def _read_text_csv(spark: SparkSession, path: str, names: tuple[str, ...], options: dict | None, columns: tuple[str, ...] | None) -> DataFrame:
     opts = dict(CSV_OPTIONS)
     opts.update(options or {})
-    # The widest header of all files names the columns, so that none is lost.
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        read = lambda uri: _header(spark, uri, opts.get("sep", ","))
-        headers = max(pool.map(read, sorted(spark.read.text(path).inputFiles())), key=len, default=[])
-    out = [names[i] if i < len(names) else column_name(h) for i, h in enumerate(headers)]
+    out = columns
+    if out is None:
+        # The widest header of all files names the columns, so that none is lost.
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            read = lambda uri: _header(spark, uri, opts.get("sep", ","))
+            headers = max(pool.map(read, sorted(spark.read.text(path).inputFiles())), key=len, default=[])
+        out = [names[i] if i < len(names) else column_name(h) for i, h in enumerate(headers)]
     return spark.read.options(**opts).schema(T.StructType([T.StructField(name, T.StringType()) for name in out])).csv(path)
 
 
-def read_incident_extracts(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+def read_incident_extracts(
+    spark: SparkSession, path: str, options: dict | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """All extract files under ``path`` (a directory, file or glob) as one raw text table.
 
-    Every data line of every file becomes one row; the first line of each file
-    is its header.  Repeated rows, header lines repeated inside a file, blanks
-    and NULLs stay as written.  Extra trailing columns pass through under their
-    header names.
+    Every record of every file becomes one row; the first line of each file is
+    its header.  Repeated rows, header lines repeated inside a file, blanks,
+    NULLs and line breaks within quotes stay as written.  Extra trailing columns
+    pass through under their header names.  To find those, the first line of
+    every file is read beforehand; give the names of all ``columns`` to skip
+    this on large loads.  A file is read by one task, so exports should come in
+    files of some hundred megabytes at most.
     """
-    return _read_text_csv(spark, path, INCIDENT_COLUMNS, options)
+    return _read_text_csv(spark, path, INCIDENT_COLUMNS, options, columns)
 
 
-def read_area_lookup(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
-    """The community area lookup as a raw text table, rows as written."""
-    return _read_text_csv(spark, path, AREA_COLUMNS, options)
+def read_area_lookup(
+    spark: SparkSession, path: str, options: dict | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The community area lookup as a raw text table, rows as written; ``columns`` as for the extracts."""
+    return _read_text_csv(spark, path, AREA_COLUMNS, options, columns)
 
 
 # Column types from narrow to wide; a column of whole numbers and fractions is 'double'.

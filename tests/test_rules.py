@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.rules import (
     arrest_flag,
     district_number,
+    finite_number,
     hour_label,
     incident_time,
     normalized_primary_type,
@@ -32,6 +33,17 @@ def test_whole_numbers(spark):
     assert one_column(spark, values, whole_number) == [2005, 2005, 2005, None, None, 25, 25, 0, None, None, None]
 
 
+def test_decimal_numbers(spark):
+    values = ["1.5", "-2", "+.5", "3.", " 7 ", "1e3", "1d", "5D", "2f", "NaN", "Infinity", "1e999", "0x10", "1,5", "", None]
+    assert one_column(spark, values, finite_number) == [1.5, -2.0, 0.5, 3.0, 7.0, 1000.0] + [None] * 10
+
+
+def test_times_need_all_their_digits(spark):
+    values = ["01/02/+12010 01:05:00 AM", "01/02/-2010 01:05:00 AM", "01/02/12010 01:05:00 AM", "01/02/010 01:05:00 AM",
+              "1/02/2010 01:05:00 AM", "01/02/2010 1:05:00 AM", "01/02/2010 01:05:00 am", "01/02/2010 01:05:00 AM ", "01/02/2010 01:05:00AM"]
+    assert one_column(spark, values, incident_time) == [None] * len(values)
+
+
 def test_primary_type(spark):
     values = ["NON - CRIMINAL", "NON-CRIMINAL", "NON-CRIMINAL (SUBJECT SPECIFIED)", "non-criminal",
               "NARCOTICS", "OTHER NARCOTIC VIOLATION", "narcotics", "THEFT ", None]

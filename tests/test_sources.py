@@ -44,6 +44,20 @@ def test_extra_trailing_column_passes_through(spark):
     assert df.columns[-1] == "historical_wards" and df.collect()[0].historical_wards == "5"
 
 
+def test_line_breaks_quotes_and_gaps_come_back(spark):
+    # Made-up fields that a careless reader splits, trims or drops.
+    odd = ["a\nb", "a\r\nb", "\n", 'say "hi"\n', "x,\ny", "", None, " pad ", "\\", "a\rb", "ü\n\n🎉"]
+    names = list(extracts.INCIDENT_COLUMNS)
+    rows = [tuple(odd[(i + j) % len(odd)] for j in range(len(names))) for i in range(len(odd))]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    folder = tempfile.mkdtemp(prefix="extracts-") + "/files"
+    untouched = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table.toDF(*HEADER.split(",")).repartition(3).write.options(**untouched).csv(folder)
+    for columns in (None, extracts.INCIDENT_COLUMNS):
+        got = extracts.read_incident_extracts(spark, folder, columns=columns)
+        assert got.columns == names and sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, rows))
+
+
 def test_read_area_lookup(spark):
     folder = tempfile.mkdtemp(prefix="lookup-")
     write(folder, "areas.csv", [

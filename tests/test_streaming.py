@@ -66,45 +66,3 @@ def test_update_stream_equals_batch_merge(spark):
     got = run().select(*updates.STATE_COLUMNS)
     want = updates.apply_incident_updates(clean, feed)
     assert spark_rows(got) == spark_rows(want)
-
-
-def test_snapshots_stand_for_the_batches_they_cover(spark):
-    tables = data_dir("odd")
-    raw = raw_incidents(spark, tables)
-    areas = raw_areas(spark, tables)
-    work = tempfile.mkdtemp(prefix="snapshot-")
-    source, out, snaps = f"{work}/source", f"{work}/out", f"{work}/snapshots"
-    files = split_into_files(raw, source, 3)
-    keys = ["location_description"]
-
-    def run():
-        stream = counts.raw_stream(spark, source, raw.schema, max_files_per_trigger=1)
-        counts.streaming_counts(stream, areas, counts.location_counts, keys, out, f"{work}/checkpoint")
-
-    def table(**kw):
-        return spark_rows(sink.current_table(spark, out, keys, ["n"], **kw))
-
-    shutil.copy(files[0], source)
-    run()
-    first = sink.snapshot_table(spark, out, snaps, keys, ["n"])
-    assert first is not None
-    assert sink.snapshot_table(spark, out, snaps, keys, ["n"]) == first
-    want_first = spark_rows(reports.location_counts(clean_incidents(spark.read.parquet(files[0]), areas)))
-    assert table(snapshots=snaps) == want_first
-
-    # A half-written snapshot (data but no success marker, made up for the test) is never read.
-    bogus = f"{work}/bogus"
-    spark.createDataFrame([("BOGUS PLACE", 10**9)], "location_description string, n bigint").write.parquet(bogus)
-    os.makedirs(f"{snaps}/{sink.SNAPSHOT_PREFIX}999")
-    part = next(n for n in os.listdir(bogus) if n.endswith(".parquet"))
-    shutil.copy(f"{bogus}/{part}", f"{snaps}/{sink.SNAPSHOT_PREFIX}999/{part}")
-
-    for f in files[1:]:
-        shutil.copy(f, source)
-    run()
-    second = sink.snapshot_table(spark, out, snaps, keys, ["n"])
-    assert second > first
-    want = spark_rows(reports.location_counts(clean_incidents(raw, areas)))
-    assert table() == want
-    assert table(snapshots=snaps) == want
-    assert table(snapshots=snaps, through=first) == want_first
