@@ -10,6 +10,7 @@ from __future__ import annotations
 import ipaddress
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,8 +133,10 @@ def labelled_examples(texts: list[str], count: int = EXAMPLES, seed: int = 42) -
         left, right = text[max(0, cut - before) : cut], text[cut : cut + room - before]
         if SIGN.search(left[-AROUND:] + right[:AROUND]) and rng.random() < 0.9:
             continue
-        left = f"{left}{rng.choice((' ', ' ', chr(10), ': ', '('))}"[-max(1, WINDOW - len(value)) :]
-        window = f"{left}{value}{rng.choice((' ', ' ', '.', ',', chr(10)))}{right}"[:WINDOW]
+        # A bracket opened before a value is closed after it: one left open would belong to the value.
+        opening, closing = rng.choice(((" ", ""), (" ", ""), ("\n", ""), (": ", ""), ("(", ")")))
+        left = f"{left}{opening}"[-max(1, WINDOW - len(value)) :]
+        window = f"{left}{value}{closing}{rng.choice((' ', ' ', '.', ',', chr(10)))}{right}"[:WINDOW]
         own = [] if kind is None else [(kind, len(left), min(WINDOW, len(left) + len(value)))]
         taken = (len(left), len(left) + len(value))
         own += [s for s in pattern_spans(window) if s[2] <= taken[0] or s[1] >= taken[1]]
@@ -152,6 +155,18 @@ def train_tagger(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, examples: i
     return Tagger(len(KINDS)).train(*labelled_examples([row.text for row in sample.collect()], examples))
 
 
+def whole_span(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without blanks at its ends, and with the bracket just before or after it that its own ones belong to."""
+    part = text[start:end]
+    start, end = start + len(part) - len(part.lstrip()), end - len(part) + len(part.rstrip())
+    more = text.count("(", start, end) - text.count(")", start, end)
+    if more < 0 and text[start - 1 : start] == "(":
+        start -= 1
+    elif more > 0 and text[end : end + 1] == ")":
+        end += 1
+    return start, end
+
+
 def regions(text: str) -> list[tuple[int, int]]:
     """Stretches of the text around digits and at signs."""
     at = np.fromiter((m.start() for m in SIGN.finditer(text)), np.int64)
@@ -167,12 +182,14 @@ def personal_spans(tagger: Tagger, texts: list[str]) -> Iterator[tuple[list[Span
     for text, tagged in zip(texts, tagger.find(texts, [regions(text) for text in texts])):
         plain, added = pattern_spans(text), []
         covered = sorted((start, end) for _, start, end in plain)
+        starts = [start for start, _ in covered]
         for kind, start, end in tagged:
-            part = text[start:end]
-            start, end = start + len(part) - len(part.lstrip()), end - len(part) + len(part.rstrip())
-            place = int(np.searchsorted([s for s, _ in covered], end)) if covered else 0
+            start, end = whole_span(text, start, end)
+            place = bisect_left(starts, end)
             clear = not any(b > start for _, b in covered[max(0, place - len(KINDS)) : place])
-            if clear and plausible(kind, text[start:end]):
+            # Telephone numbers with dots are easily tagged as network addresses.
+            kind = next((k for k in (kind, PHONE) if plausible(k, text[start:end])), None)
+            if clear and kind is not None:
                 added.append((kind, start, end))
         yield plain, added
 

@@ -1,9 +1,9 @@
 """Exact search for the highest inner products, by a three-phase uniform threshold.
 
 Vectors are cut into lists of neighbouring components, so a score is the sum of
-one part per list.  First every list gives each query's highest parts.  The
-exact scores of those vectors give a cutoff that the answer must reach, and a
-vector that reaches it has a part of at least an equal share in some list.
+one part per list.  First every list gives some of each query's highest
+parts, every block of it an equal number.  The exact scores of those vectors
+give a cutoff that the answer must reach, and a vector that reaches it has a part of at least an equal share in some list.
 Second, every list gives all parts from that share on.  Third, the parts still
 unknown are looked up for the candidates that can yet be among the best.
 
@@ -22,6 +22,8 @@ from blotter.plans.workspace import stored
 
 #: Lists into which every vector is cut.
 LISTS = 2
+#: Parts that a list gives at first, for every result wanted: more of them raise the cutoff.
+GATHERED = 6
 #: Vectors of a block, and queries of a block, about.
 BLOCK_VECTORS = BLOCK_QUERIES = 4_096
 #: Queries multiplied at a time within a block.
@@ -29,7 +31,7 @@ ROWS_AT_ONCE = 256
 #: Components are whole numbers below this, either way.
 LARGEST = 1 << 31
 CELL = ("dim", "list", "block", "query_block")
-BLOCKS = "dim int, block int, list int, nodes array<long>, parts binary, width int"
+BLOCKS = "dim int, block int, list int, nodes array<long>, parts binary"
 PARTS = "dim int, query long, node long, list int, part long"
 
 
@@ -51,7 +53,7 @@ def _blocks(nodes: DataFrame, per_block: int, lists: int) -> tuple[DataFrame, in
         matrix = np.zeros((len(own), 0), np.int32) if dim == 0 else np.stack(own["vector"].to_numpy()).astype(np.int32)
         parts = np.array_split(matrix, lists, axis=1)
         ids = own["node"].tolist()
-        return pd.DataFrame([(dim, block, i, ids, part.tobytes(), part.shape[1]) for i, part in enumerate(parts)], columns=["dim", "block", "list", "nodes", "parts", "width"])
+        return pd.DataFrame([(dim, block, i, ids, part.tobytes()) for i, part in enumerate(parts)], columns=["dim", "block", "list", "nodes", "parts"])
 
     dealt = nodes.select(F.size("vector").alias("dim"), _block_of("node", count).alias("block"), "node", "vector")
     return stored(dealt.groupBy("dim", "block").applyInPandas(pack, BLOCKS), "vector-blocks"), count
@@ -85,11 +87,11 @@ class _Cell:
         })
 
 
-def _highest_parts(wanted: int):
+def _highest_parts(share: int):
     def highest(rows: pd.DataFrame) -> pd.DataFrame:
         cell, out = _Cell(rows), []
         for start, products in cell.products():
-            few = min(wanted, products.shape[1])
+            few = min(share, products.shape[1])
             best = np.argpartition(-products, few - 1, axis=1)[:, :few]
             query = np.repeat(np.arange(start, start + len(products)), few)
             out.append(cell.found(query, best.ravel(), np.take_along_axis(products, best, 1).ravel()))
@@ -138,14 +140,12 @@ class ThresholdSearch:
         queries = self.queries.select(
             "dim", "list", F.col("block").alias("query_block"), F.col("nodes").alias("queries"), F.col("parts").alias("asked")
         ).withColumn("block", numbers(self.blocks))
-        cells = self.vectors.drop("width").withColumn("query_block", numbers(self.query_blocks)).join(queries, list(CELL))
-        return cells
+        return self.vectors.withColumn("query_block", numbers(self.query_blocks)).join(queries, list(CELL))
 
     def highest_parts(self) -> DataFrame:
-        """First phase: each list's highest parts for every query."""
-        parts = self.cells().groupBy(*CELL).applyInPandas(_highest_parts(self.wanted), PARTS)
-        best = Window.partitionBy("query", "dim", "list").orderBy(F.desc("part"), "node")
-        return parts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= self.wanted).drop("place")
+        """First phase: the highest parts of every list for every query, as many from each block."""
+        share = -(-GATHERED * self.wanted // self.blocks)
+        return self.cells().groupBy(*CELL).applyInPandas(_highest_parts(share), PARTS)
 
     def cutoffs(self, scores: DataFrame) -> DataFrame:
         """``(dim, query, cutoff)``: the lowest of each query's wanted number of highest known scores."""
@@ -162,13 +162,13 @@ class ThresholdSearch:
         return self.cells().join(packed, ["dim", "query_block"], "left").groupBy(*CELL).applyInPandas(_parts_from_share(self.lists), PARTS)
 
     def known(self, parts: DataFrame) -> DataFrame:
-        """Sum of the known parts of every candidate, and the lists they come from."""
-        return parts.groupBy("dim", "query", "node").agg(F.sum("part").alias("score"), F.collect_set("list").alias("known"))
+        """Sum of the known parts of every candidate, and a bit for each list they come from."""
+        return parts.groupBy("dim", "query", "node").agg(F.sum("part").alias("score"), F.sum(F.expr("shiftleft(1L, list)")).alias("known"))
 
     def complete(self, known: DataFrame) -> DataFrame:
         """Third phase: exact scores of all candidates, their missing parts looked up."""
-        every = F.array(*map(F.lit, range(self.lists)))
-        missing = known.select("dim", "query", "node", F.explode(F.array_except(every, "known")).alias("list"))
+        every = F.explode(F.sequence(F.lit(0), F.lit(self.lists - 1))).alias("list")
+        missing = known.where(F.bit_count("known") < self.lists).select("dim", "query", "node", "known", every).where("getbit(known, list) = 0")
         wanted = missing.groupBy(
             "dim", "list", _block_of("node", self.blocks).alias("block"), _block_of("query", self.query_blocks).alias("query_block")
         ).agg(F.collect_list(F.struct("query", "node")).alias("w")).select(
@@ -184,8 +184,8 @@ class ThresholdSearch:
         cutoffs = stored(self.cutoffs(self.complete(gathered)), "cutoffs")
         known = stored(self.known(self.parts_from_share(cutoffs)), "parts")
         # Scores known in full raise the cutoff.  A missing part lies below its share of the first one.
-        raised = self.cutoffs(known.where(F.size("known") == self.lists)).withColumnRenamed("cutoff", "raised")
-        missing = self.lists - F.size("known")
+        raised = self.cutoffs(known.where(F.bit_count("known") == self.lists)).withColumnRenamed("cutoff", "raised")
+        missing = self.lists - F.bit_count("known")
         most = F.col("score") * self.lists + missing * F.col("cutoff")
         key = ["dim", "query"]
         candidates = known.join(cutoffs, key, "left").join(raised, key, "left").where(

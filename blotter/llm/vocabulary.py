@@ -7,9 +7,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 #: Characters of text handled together: enough words to work on at once, in bounded memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 #: Characters of remembered words after which they are forgotten and found anew.
-REMEMBERED_CHARS = 8_000_000
+REMEMBERED_CHARS = 1_500_000
 
 
 def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.personal import KINDS, _digits, find_personal_data, labelled_examples, luhn, pattern_spans, train_tagger
+from blotter.llm.personal import KINDS, _digits, find_personal_data, labelled_examples, luhn, pattern_spans, personal_spans, train_tagger
 from blotter.llm.tagger import Tagger, best_apart, classes
 
 
@@ -101,6 +102,22 @@ def test_a_long_address_is_read_whole_at_every_offset():
             assert WholeAddresses(1).find([text], [[(0, len(text))]]) == [[(0, before, before + len(address))]]
 
 
+def test_numbers_without_country_code(tagger):
+    # Invented telephone numbers in invented sentences.
+    rng = random.Random(11)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    words = "please call the office at home or write before noon on Monday and ask for details about our new garden".split()
+    texts, wanted = [], []
+    for _ in range(600):
+        a, b, c = digits(3), digits(3), digits(4)
+        number = rng.choice((f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}"))
+        before, after = (" ".join(rng.choices(words, k=rng.randint(1, 20))) for _ in range(2))
+        texts.append(f"{before}{rng.choice((' ', ': ', chr(10)))}{number}{rng.choice((' ', '. ', ', '))}{after}")
+        wanted.append(number)
+    found = [[text[a:b] for _, a, b in added] for text, (_, added) in zip(texts, personal_spans(tagger, texts))]
+    assert sum(number in own for number, own in zip(wanted, found)) >= 0.98 * len(texts)
+
+
 def test_documents(spark, tagger, odd_docs, no_docs):
     text = "Ünï: write to jo.doe@mail.example.com or +1 (017) 555-7713,\n or call (017) 555-7713 today; 10.0.0.1 token 04dbebab91ab85687d33eeaaf9ac699e1188f962"
     docs = spark.createDataFrame([(1, text), (None, text), (2, None), (3, "")], "doc_id long, text string")
