@@ -68,3 +68,45 @@ def restated_reports(clean: DataFrame, updates: DataFrame) -> DataFrame:
     return both.select(F.inline(F.array(*places))).where("a + b > 0").groupBy("report", "item").agg(
         F.sum("b").alias("n_before"), F.sum("a").alias("n_after")
     )
+
+
+def _places(year: Column, fields: Column, change: int) -> Column:
+    """Where one version of an incident counts in the reports, each with ``change``."""
+    killed = fields["primary_type"] == HOMICIDE
+    items = (
+        ("homicides_per_year", year, killed), ("arrests_per_year", year, fields["arrest"]),
+        ("location_counts", fields["location_description"], F.lit(True)), ("incidents_per_type", fields["primary_type"], F.lit(True)),
+        ("incidents_per_district", fields["district"], F.lit(True)), ("homicides_per_district", fields["district"], killed),
+        ("homicides_per_area", fields["community_area"], killed),
+    )
+    rows = [F.when(holds, F.struct(F.lit(report).alias("report"), item.cast("string").alias("item"), F.lit(change).alias("change"))) for report, item, holds in items]
+    return F.filter(F.array(*rows), lambda row: row.isNotNull())
+
+
+def figures_as_known_each_month(clean: DataFrame, updates: DataFrame) -> DataFrame:
+    """Figures of the main reports at the end of each month, from the corrections received by then.
+
+    Two times matter: ``received_at`` says from which month on a message is
+    known, ``updated_on`` which of the known messages wins.  An incident moves
+    between report items only in months with a message for it; these moves are
+    added up over the months, so quiet incidents cost one row whatever the number of months.
+    """
+    month = F.trunc("received_at", "month")
+    first, last = updates.agg(F.min(month), F.max(month)).first()
+    newest = lambda f: F.max(F.when(F.col(f).isNotNull(), F.struct("updated_on", "update_id", F.col(f).alias("v")))).alias(f"new_{f}")
+    received = updates.where(F.col("received_at").isNotNull()).groupBy(F.col("id").cast("string").alias("id"), month.alias("month")).agg(*map(newest, UPDATED_FIELDS))
+    base = incident_base(clean, "year").withColumns({"month": F.lit(first).cast("date"), "is_base": F.lit(True)})
+    order = Window.partitionBy("id").orderBy("month", F.col("is_base").desc_nulls_last())
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    known = [F.coalesce(F.max(f"new_{f}").over(so_far)["v"], F.first(f).over(so_far)).alias(f) for f in UPDATED_FIELDS]
+    versions = base.unionByName(received, allowMissingColumns=True).select(
+        "id", "month", "is_base", F.first("year").over(so_far).alias("year"), F.first("is_base").over(so_far).alias("known"), F.struct(*known).alias("now")
+    ).where("known")
+    moves = versions.withColumn("before", F.lag("now").over(order)).select(
+        "month", F.inline(F.concat(_places(F.col("year"), F.col("now"), 1), F.when(F.col("before").isNull(), F.array()).otherwise(_places(F.col("year"), F.col("before"), -1))))
+    )
+    steps = moves.groupBy("report", "item", "month").agg(F.sum("change").alias("change"))
+    item = Window.partitionBy("report", "item").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(item), -1), F.lit(last).cast("date"))
+    spans = steps.select("report", "item", "month", until.alias("until"), F.sum("change").over(item).alias("n"))
+    return spans.where("n > 0").select(F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("known_month"), "report", "item", "n")

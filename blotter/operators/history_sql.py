@@ -50,3 +50,22 @@ items AS (""" + "\n  UNION ALL\n".join(
 SELECT report, item, count(*) FILTER (WHERE after = 0) AS n_before, count(*) FILTER (WHERE after = 1) AS n_after
 FROM items GROUP BY report, item
 """
+
+FIGURES_AS_KNOWN_EACH_MONTH_SQL = _C + f"""
+, base AS (
+  SELECT id, any_value(year) AS year, {", ".join(f"any_value({f}) AS {f}" for f in _FIELDS)}
+  FROM clean WHERE id IS NOT NULL GROUP BY id),
+months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(received_at)), max(received_at), INTERVAL 1 MONTH))::DATE AS known_month
+  FROM incident_updates),
+states AS (
+  SELECT known_month, b.id, any_value(b.year) AS year, {", ".join(
+    f"coalesce(max({{'t': u.updated_on, 'i': u.update_id, 'v': u.{f}}}) FILTER (WHERE u.{f} IS NOT NULL).v, any_value(b.{f})) AS {f}" for f in _FIELDS)}
+  FROM base b CROSS JOIN months
+  LEFT JOIN incident_updates u ON b.id = CAST(u.id AS VARCHAR) AND u.received_at < known_month + INTERVAL 1 MONTH
+  GROUP BY known_month, b.id),
+items AS (""" + "\n  UNION ALL\n".join(
+    f"  SELECT known_month, '{report}' AS report, CAST({item} AS VARCHAR) AS item FROM states WHERE {condition}" for report, item, condition in _REPORTS
+) + """)
+SELECT known_month, report, item, count(*) AS n FROM items GROUP BY ALL
+"""

@@ -322,3 +322,42 @@ def multi_incident_cases(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.col("id").isNotNull() & (F.col("id") != F.lit("ID")))
     pairs = rows.select("case_number", "id").distinct()
     return grouped_count(pairs, "case_number", name="n_ids").where(F.col("n_ids") >= 2)
+
+
+# Subtotals and causes
+
+def incident_subtotals(df: DataFrame) -> DataFrame:
+    """Incidents and arrests by year, district and category, with all subtotals and the grand total.
+
+    ``by_year``, ``by_district`` and ``by_type`` tell a subtotal from a NULL
+    category.  Rows are counted once at the finest level; the others add up its counts.
+    """
+    finest = df.groupBy("year", "district", TYPE).agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("n_arrests"))
+    split = lambda c, name: (F.grouping(c) == 0).alias(name)
+    return finest.cube("year", "district", TYPE).agg(
+        split("year", "by_year"), split("district", "by_district"), split(TYPE, "by_type"), F.sum("n").alias("n"), F.sum("n_arrests").alias("n_arrests")
+    ).where(F.col("n") > 0).select("by_year", "by_district", "by_type", "year", "district", TYPE, "n", "n_arrests")
+
+
+def arrest_ratio_change_by_cause(df: DataFrame) -> DataFrame:
+    """Each year's change of the arrest percentage, split by category into two effects.
+
+    ``mix_effect`` is the part due to the category's share of all incidents,
+    ``rate_effect`` that due to how often its incidents led to an arrest.
+    Together they add up to the whole change.  Years that follow a gap are left out.
+    """
+    counts = df.where(F.col("id").isNotNull()).groupBy("year", TYPE).agg(F.count(F.lit(1)).alias("n"), F.count_if("arrest").alias("hits"))
+    # Every count once for its own year and once as the year before of the next.
+    both = counts.select(F.inline(F.array(
+        F.struct("year", TYPE, F.col("n").alias("n1"), F.col("hits").alias("hits1"), F.lit(0).alias("n0"), F.lit(0).alias("hits0")),
+        F.struct((F.col("year") + 1).alias("year"), TYPE, F.lit(0).alias("n1"), F.lit(0).alias("hits1"), F.col("n").alias("n0"), F.col("hits").alias("hits0")),
+    ))).groupBy("year", TYPE).agg(*(F.sum(c).alias(c) for c in ("n1", "hits1", "n0", "hits0")))
+    year = Window.partitionBy("year")
+    share = [F.try_divide(F.col(f"n{i}"), F.sum(f"n{i}").over(year)) for i in (0, 1)]
+    rate = [F.try_divide(F.col(f"hits{i}"), F.col(f"n{i}")) for i in (0, 1)]
+    known = both.select("year", TYPE, *(s.alias(f"share{i}") for i, s in enumerate(share)), F.coalesce(rate[0], rate[1]).alias("rate0"), F.coalesce(rate[1], rate[0]).alias("rate1"))
+    return known.where("share0 is not null and share1 is not null").select(
+        "year", TYPE,
+        (100 * (F.col("share1") - F.col("share0")) * (F.col("rate0") + F.col("rate1")) / 2).alias("mix_effect"),
+        (100 * (F.col("rate1") - F.col("rate0")) * (F.col("share0") + F.col("share1")) / 2).alias("rate_effect"),
+    )

@@ -204,3 +204,26 @@ LOWEST_HOMICIDE_DISTRICTS_SQL = _homicides_sql("district", "ASC", 5)
 HIGHEST_HOMICIDE_DISTRICTS_SQL = _homicides_sql("district", "DESC", 10)
 LOWEST_HOMICIDE_COMMUNITIES_SQL = _homicides_sql("community_description", "ASC", 3)
 HIGHEST_HOMICIDE_COMMUNITIES_SQL = _homicides_sql("community_description", "DESC", 5)
+
+INCIDENT_SUBTOTALS_SQL = _C + """
+SELECT grouping(year) = 0 AS by_year, grouping(district) = 0 AS by_district, grouping(primary_type) = 0 AS by_type,
+       year, district, primary_type, count(*) AS n, count(*) FILTER (WHERE arrest) AS n_arrests
+FROM clean GROUP BY CUBE (year, district, primary_type) HAVING count(*) > 0
+"""
+
+ARREST_RATIO_CHANGE_BY_CAUSE_SQL = _C + """
+, counts AS (
+  SELECT *, n / sum(n) OVER (PARTITION BY year) AS share FROM (
+    SELECT year, coalesce(primary_type, '(none)') AS category, any_value(primary_type) AS primary_type,
+           count(*) AS n, count(*) FILTER (WHERE arrest) / count(*) AS rate
+    FROM clean WHERE id IS NOT NULL GROUP BY year, category)),
+years AS (SELECT DISTINCT a.year FROM counts a JOIN counts b ON b.year = a.year - 1),
+pairs AS (SELECT DISTINCT y.year, category, c.primary_type FROM years y JOIN counts c ON c.year IN (y.year, y.year - 1)),
+paired AS (
+  SELECT p.year, p.primary_type, coalesce(a.share, 0) AS share1, coalesce(b.share, 0) AS share0,
+         coalesce(a.rate, b.rate) AS rate1, coalesce(b.rate, a.rate) AS rate0
+  FROM pairs p LEFT JOIN counts a ON a.year = p.year AND a.category = p.category
+  LEFT JOIN counts b ON b.year = p.year - 1 AND b.category = p.category)
+SELECT year, primary_type, 100 * (share1 - share0) * (rate0 + rate1) / 2 AS mix_effect, 100 * (rate1 - rate0) * (share0 + share1) / 2 AS rate_effect
+FROM paired
+"""

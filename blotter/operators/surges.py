@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.rules import finite_number
@@ -23,19 +23,46 @@ def district_surge_days(clean: DataFrame, days: int = BASELINE_DAYS, deviations:
     count as zero; a district's first ``days`` days are never flagged.  The test
     runs on whole numbers, so equality is exact.
     """
-    daily = daily_counts_by_district(clean).withColumnRenamed("n", "n_day")
+    return expected_days(daily_counts_by_district(clean), days).where(exceeds(F.col("n_day"), days, deviations)).select(
+        "district", "incident_date", "n_day", (F.col("total") / days).alias("baseline_mean")
+    )
+
+
+def expected_days(daily: DataFrame, days: int) -> DataFrame:
+    """``daily(district, incident_date, n)`` as ``n_day``, with ``total`` and ``squares`` of the counts of the ``days`` before.
+
+    A district's first ``days`` days are left out.
+    """
+    daily = daily.withColumnRenamed("n", "n_day")
     day = F.unix_date("incident_date")
     before = Window.partitionBy("district").orderBy(day).rangeBetween(-days, -1)
     total = F.coalesce(F.sum("n_day").over(before), F.lit(0))
     squares = F.coalesce(F.sum(F.col("n_day").cast("decimal(18,0)") * F.col("n_day")).over(before), F.lit(0))
     first = F.min("incident_date").over(Window.partitionBy("district"))
     known = daily.select("*", total.alias("total"), squares.cast("decimal(36,0)").alias("squares"), first.alias("first"))
+    return known.where(F.datediff("incident_date", "first") >= days).drop("first")
+
+
+def exceeds(count: Column, days: int, deviations: int) -> Column:
+    """Whether ``count`` is above the mean of the days before plus so many standard deviations, in whole numbers."""
     # Both sides of the comparison times the number of days, then squared.
-    above = (F.col("n_day") * days - F.col("total")).cast("decimal(18,0)")
+    above = (count * days - F.col("total")).cast("decimal(18,0)")
     spread = F.col("squares") * days - F.col("total").cast("decimal(18,0)") * F.col("total").cast("decimal(18,0)")
-    return known.where(
-        (F.datediff("incident_date", "first") >= days) & (above > 0) & (above * above > spread * deviations**2)
-    ).select("district", "incident_date", "n_day", (F.col("total") / days).alias("baseline_mean"))
+    return (above > 0) & (above * above > spread * deviations**2)
+
+
+def surge_alerts(instants: DataFrame, days: int = BASELINE_DAYS, deviations: int = DEVIATIONS) -> DataFrame:
+    """When each surge day first passed its limit, and the day's count by then.
+
+    ``instants`` has ``district``, ``ts`` and ``n``, the incidents at that time.
+    The days are those of ``district_surge_days``; incidents at one instant
+    count together.
+    """
+    dated = instants.where(F.col("ts").isNotNull()).withColumn("incident_date", F.to_date("ts"))
+    daily = expected_days(dated.groupBy("district", "incident_date").agg(F.sum("n").alias("n")), days).where(exceeds(F.col("n_day"), days, deviations))
+    so_far = F.sum("n").over(Window.partitionBy("district", "incident_date").orderBy("ts"))
+    running = dated.join(daily, ["district", "incident_date"]).withColumn("so_far", so_far).where(exceeds(F.col("so_far"), days, deviations))
+    return running.groupBy("district", "incident_date").agg(F.min("ts").alias("alert_at"), F.min("so_far").alias("n_at_alert"))
 
 
 def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: float = NEAR_DISTANCE) -> DataFrame:

@@ -26,3 +26,21 @@ FROM incidents a LEFT JOIN incidents b
   AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 1000000
 GROUP BY a.id, a.primary_type, a.ts
 """
+
+LIVE_SURGE_ALERTS_SQL = _C + """
+, daily AS (SELECT district, ts::DATE AS d, count(*) AS n FROM clean WHERE ts IS NOT NULL GROUP BY ALL),
+first_days AS (SELECT district, min(d) AS first FROM daily GROUP BY district),
+baselines AS (
+  SELECT a.district, a.d, coalesce(sum(b.n), 0) AS s, coalesce(sum(b.n * b.n), 0) AS q
+  FROM daily a LEFT JOIN daily b ON a.district = b.district AND b.d BETWEEN a.d - 28 AND a.d - 1
+  GROUP BY a.district, a.d),
+running AS (
+  SELECT a.district, a.ts::DATE AS d, a.ts, count(*) AS n
+  FROM (SELECT DISTINCT district, ts FROM clean WHERE ts IS NOT NULL) a JOIN clean b
+    ON a.district = b.district AND a.ts::DATE = b.ts::DATE AND b.ts <= a.ts
+  GROUP BY ALL)
+SELECT district, d AS incident_date, min(ts) AS alert_at, min(n) AS n_at_alert
+FROM running JOIN baselines USING (district, d) JOIN first_days USING (district)
+WHERE d - first >= 28 AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)
+GROUP BY district, d
+"""

@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import (
+    area_scores,
     arrest_model,
     boundaries,
     cleaning,
+    density,
     forecast,
     history,
     hotspots,
+    level_shifts,
     linkage,
     profiles,
     reports,
+    runs,
+    sequences,
     sketches,
     surges,
     updates,
@@ -34,7 +39,8 @@ from blotter.plans.tables import (
     raw_incidents,
     table_files,
 )
-from blotter.plans.workspace import run_folder, write_partitioned_by_year
+from blotter.plans.workspace import run_folder, stored, write_partitioned_by_year
+from blotter.streaming import alerts as stream_alerts
 from blotter.streaming import counts as stream_counts
 from blotter.streaming import updates as stream_updates
 
@@ -248,6 +254,10 @@ def restated_reports(spark, tables_dir):
     return history.restated_reports(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
 
 
+def figures_as_known_each_month(spark, tables_dir):
+    return history.figures_as_known_each_month(_clean(spark, tables_dir), incident_updates(spark, tables_dir))
+
+
 def late_corrections_per_field(spark, tables_dir):
     return updates.late_corrections_per_field(incident_updates(spark, tables_dir))
 
@@ -297,6 +307,12 @@ def streaming_deduplicated_yearly_counts(spark, tables_dir):
     )
 
 
+def live_surge_alerts(spark, tables_dir):
+    folder = run_folder(spark, "live_surge_alerts")
+    raw = stream_counts.raw_stream(spark, table_files(tables_dir, INCIDENT_REPORTS), raw_incidents(spark, tables_dir).schema)
+    return stream_alerts.live_surge_alerts(raw, raw_areas(spark, tables_dir), f"{folder}/table", f"{folder}/checkpoint")
+
+
 def stream_incident_updates(spark, tables_dir):
     source = table_files(tables_dir, INCIDENT_UPDATES)
     schema = incident_updates(spark, tables_dir).schema
@@ -308,6 +324,49 @@ def stream_incident_updates(spark, tables_dir):
     return state.select(*updates.STATE_COLUMNS)
 
 
+# Places and periods that stand out
+
+def blocks_hit_in_any_months(spark, tables_dir):
+    """Store a summary of every month, then answer all spans from the stored ones."""
+    return sketches.blocks_hit_in_any_months(stored(sketches.monthly_block_summaries(_clean(spark, tables_dir)), "monthly-block-summaries"))
+
+
+def code_dependencies(spark, tables_dir):
+    return profiles.code_dependencies(raw_incidents(spark, tables_dir))
+
+
+def incident_density_clusters(spark, tables_dir):
+    return density.incident_density_clusters(_clean(spark, tables_dir))
+
+
+def area_neighbour_hotspots(spark, tables_dir):
+    return area_scores.area_neighbour_hotspots(_clean(spark, tables_dir), raw_areas(spark, tables_dir))
+
+
+def monthly_level_shifts(spark, tables_dir):
+    return level_shifts.monthly_level_shifts(_clean(spark, tables_dir))
+
+
+def block_incident_sessions(spark, tables_dir):
+    return runs.block_incident_sessions(runs.timed_incidents(_clean(spark, tables_dir)))
+
+
+def offence_sequences_per_block(spark, tables_dir):
+    return sequences.offence_sequences_per_block(_clean(spark, tables_dir))
+
+
+def time_to_next_incident(spark, tables_dir):
+    return runs.time_to_next_incident(runs.timed_incidents(_clean(spark, tables_dir)))
+
+
+def incident_subtotals(spark, tables_dir):
+    return reports.incident_subtotals(_clean(spark, tables_dir))
+
+
+def arrest_ratio_change_by_cause(spark, tables_dir):
+    return reports.arrest_ratio_change_by_cause(_clean(spark, tables_dir))
+
+
 # Models
 
 def location_hotspot_clusters(spark, tables_dir):

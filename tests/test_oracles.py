@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.operators import boundaries_sql, cleaning_sql, history_sql, profiles_sql, reports_sql, surges_sql, updates_sql
+from blotter.operators import boundaries_sql, cleaning_sql, history_sql, profiles_sql, reports_sql, runs_sql, surges_sql, updates_sql
 from blotter.streaming import counts_sql
 from blotter.plans import jobs
 from tests.conftest import data_dir, duck_over, duck_rows, spark_rows
 
-SQL_MODULES = (boundaries_sql, cleaning_sql, history_sql, profiles_sql, reports_sql, surges_sql, updates_sql, counts_sql)
+SQL_MODULES = (boundaries_sql, cleaning_sql, history_sql, profiles_sql, reports_sql, runs_sql, surges_sql, updates_sql, counts_sql)
 
 
 def reference_sql(name: str) -> str | None:

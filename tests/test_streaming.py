@@ -6,10 +6,12 @@ import os
 import shutil
 import tempfile
 
-from blotter.operators import reports, updates
+from pyspark.sql import functions as F
+
+from blotter.operators import reports, runs, surges, updates
 from blotter.operators.cleaning import clean_incidents
 from blotter.plans.tables import incident_updates, raw_areas, raw_incidents
-from blotter.streaming import counts, sink, updates as stream_updates
+from blotter.streaming import alerts, counts, sessions, updates as stream_updates
 from tests.conftest import data_dir, spark_rows
 
 
@@ -66,3 +68,30 @@ def test_update_stream_equals_batch_merge(spark):
     got = run().select(*updates.STATE_COLUMNS)
     want = updates.apply_incident_updates(clean, feed)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_alerts_and_runs_do_not_depend_on_batches(spark):
+    tables = data_dir("sf0.001")
+    raw, areas = raw_incidents(spark, tables), raw_areas(spark, tables)
+    clean = clean_incidents(raw, areas, dedupe=True)
+    work = tempfile.mkdtemp(prefix="alerts-")
+    source = f"{work}/source"
+    files = split_into_files(raw.orderBy(F.rand(3)), source, 3)
+
+    def run():
+        stream = lambda: counts.raw_stream(spark, source, raw.schema, max_files_per_trigger=1)
+        return (
+            alerts.live_surge_alerts(stream(), areas, f"{work}/counts", f"{work}/counts-checkpoint"),
+            sessions.streamed_block_sessions(stream(), areas, f"{work}/incidents", f"{work}/incidents-checkpoint"),
+        )
+
+    shutil.copy(files[0], source)
+    run()
+    for f in files[1:]:
+        shutil.copy(f, source)
+    found, runs_found = run()
+    found = found.collect()
+    want = {(r.district, r.incident_date): r.n_day for r in surges.district_surge_days(clean).collect()}
+    assert {(r.district, r.incident_date) for r in found} == set(want)
+    assert all(r.n_at_alert <= want[r.district, r.incident_date] and r.alert_at.date() == r.incident_date for r in found)
+    assert spark_rows(runs_found) == spark_rows(runs.block_incident_sessions(runs.timed_incidents(clean)))
