@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import WORD, packed
@@ -33,9 +33,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Widths of the bands in standard deviations, as estimated from the quartiles.
-BAND = 6.0
-#: Least distinct texts of one language and length whose medians make a band; below it, none is rejected by them.
+#: Widths of the bands in standard deviations, as estimated from the quartiles; set on labelled documents.
+BAND = 5.0
+#: Least distinct texts whose quartiles make a band; a smaller group borrows from wider ones.
 LEAST_DOCUMENTS = 50
 #: Letters that tell scripts apart, for documents without a language.
 SCRIPTS = {
@@ -161,29 +161,66 @@ def measured_documents(docs: DataFrame, carried: list[str] | None = None, vocabu
     ).withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int"))
 
 
+def _level(passed: DataFrame) -> DataFrame:
+    """``(length_class, below, middle, above)``: median token entropy of a length and of its neighbours."""
+    medians = passed.groupBy("length_class").agg(F.percentile(F.round("token_entropy", 3), 0.5).alias("middle"))
+    order = Window.orderBy("length_class")  # a row for each power of two
+    return medians.select(
+        "length_class", F.coalesce(F.lag("middle").over(order), "middle").alias("below"), "middle", F.coalesce(F.lead("middle").over(order), "middle").alias("above")
+    )
+
+
+def _pools(kind: Column, length: Column) -> Column:
+    """The groups that a text counts in, from narrow to wide: kind and length, neighbouring lengths, kind, length, all."""
+    pool = lambda level, kind, length: F.struct(F.lit(level).alias("level"), kind.cast("string").alias("pool_kind"), length.cast("int").alias("pool_length"))
+    none = F.lit(None)
+    return F.array(
+        pool(0, kind, length), *(pool(1, kind, length + step) for step in (-1, 0, 1)), pool(2, kind, none), pool(3, none, length), pool(4, none, none)
+    )
+
+
+def _bands(passed: DataFrame, classes: DataFrame, least_documents: int) -> DataFrame:
+    """Quartiles for each of the ``classes``, from its narrowest group that has enough distinct texts."""
+    values = ("chars_per_token", "byte_share", "entropy_left")
+    pooled = passed.select(*values, F.inline(_pools(F.col("kind"), F.col("length_class")))).groupBy("level", "pool_kind", "pool_length").agg(
+        F.count(F.lit(1)).alias("n"), *(F.percentile(F.round(v, 3), [0.25, 0.5, 0.75]).alias(f"q_{v}") for v in values)
+    )
+    own = lambda level, kind, length: F.struct(F.lit(level).alias("level"), kind.cast("string").alias("pool_kind"), length.cast("int").alias("pool_length"))
+    kind, length, none = F.col("kind"), F.col("length_class"), F.lit(None)
+    wanted = classes.select("kind", "length_class", F.inline(F.array(own(0, kind, length), own(1, kind, length), own(2, kind, none), own(3, none, length), own(4, none, none))))
+    same = (wanted["level"] == pooled["level"]) & wanted["pool_kind"].eqNullSafe(pooled["pool_kind"]) & wanted["pool_length"].eqNullSafe(pooled["pool_length"])
+    found = wanted.join(pooled, same).where((F.col("n") >= least_documents) | (wanted["level"] == 4))
+    return found.groupBy("kind", "length_class").agg(F.min_by(F.struct(*(f"q_{v}" for v in values)), wanted["level"]).alias("q")).select("kind", "length_class", "q.*")
+
+
 def judged(measured: DataFrame, band: float = BAND, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``measured`` with ``kept``: passes the plain rules and lies within the bands of its kind.
 
-    A band is the median of all distinct texts of one language and length that pass
-    the plain rules, so copies of one text do not narrow it, plus and minus ``band`` standard deviations.  Characters
-    per token are held on both sides, byte tokens per character above, the
-    entropy of tokens below.
+    A band is the median of all distinct texts of one language and length that
+    pass the plain rules, plus and minus ``band`` standard deviations, so
+    copies of one text do not narrow it.  Where these are fewer than
+    ``least_documents``, the next lengths are added, then all lengths, then all
+    languages.  Characters per token are held on both sides, byte tokens per
+    character above, the entropy of tokens below; what texts of that number of
+    words usually have is taken off the entropy first.
     """
+    words = F.log2(F.greatest("n_words", F.lit(1))) - F.col("length_class") - 0.5
+    usual = F.col("middle") + words * F.when(words > 0, F.col("above") - F.col("middle")).otherwise(F.col("middle") - F.col("below"))
     values = ("chars_per_token", "byte_share", "token_entropy")
-    distinct = measured.where(~F.col("base_failed")).groupBy("kind", "length_class", "text_hash").agg(*(F.max(v).alias(v) for v in values))
-    quartiles = distinct.groupBy("kind", "length_class").agg(
-        F.count(F.lit(1)).alias("n"), *(F.percentile(F.round(v, 3), [0.25, 0.5, 0.75]).alias(f"q_{v}") for v in values)
-    ).where(F.col("n") >= least_documents).drop("n")
+    distinct = measured.where(~F.col("base_failed")).groupBy("kind", "length_class", "text_hash").agg(*(F.max(v).alias(v) for v in ("n_words", *values)))
+    # At most a row for each power of two, and for each two-letter code or script with it.
+    level = F.broadcast(_level(distinct))
+    left = (F.col("token_entropy") - usual).alias("entropy_left")
+    bands = _bands(distinct.join(level, "length_class").select("*", left), distinct.select("kind", "length_class").distinct(), least_documents)
 
     def away(value: str, least_deviation: float) -> Column:
         low, middle, high = (F.col(f"q_{value}")[i] for i in range(3))
         return (F.col(value) - middle) / F.greatest((high - low) / 1.349, F.lit(least_deviation))
 
-    odd = (F.abs(away("chars_per_token", 0.02)) > band) | (away("byte_share", 0.005) > band) | (away("token_entropy", 0.05) < -band)
-    # At most a row for each two-letter code or script and power of two.
-    return measured.join(F.broadcast(quartiles), ["kind", "length_class"], "left").withColumn(
+    odd = (F.abs(away("chars_per_token", 0.02)) > band) | (away("byte_share", 0.005) > band) | (away("entropy_left", 0.05) < -band)
+    return measured.join(level, "length_class", "left").select("*", left).join(F.broadcast(bands), ["kind", "length_class"], "left").withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))
-    ).drop(*(f"q_{v}" for v in values))
+    ).select(*measured.columns, "kept")
 
 
 def fertility_report(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:

@@ -94,7 +94,9 @@ def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     pair by pair; its members are linked by bit pairs, which costs each of them
     a fixed number of rows.  Both ways give the same components.
     """
-    keyed = _signatures(prints)
+    # Each becomes 64 rows, so they are spread over all tasks first.
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = _signatures(prints.repartition(spread, "fp"))
     sizes = keyed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(keyed.join(sizes, "signature"), "signatures")
     few = shared.where(F.col("n") <= crowd)
