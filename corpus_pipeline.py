@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, tables_dir)``.  Its result is written to the
 shared checkpoint folder and read back as the next stage's documents.
+
+All stages keep further columns of the documents, whatever their names, except
+the last, which returns tokens.  Equal rows stay equal; an empty table passes
+through as one.
 """
 
 from __future__ import annotations
@@ -15,24 +19,23 @@ from blotter.plans.workspace import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; NULL and empty texts fail."""
     return quality.keep_good_documents(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that repeat another; ``n_chars`` follows the text."""
-    cleaned = lines.dedup_lines(docs).select("row.*", F.struct("text").alias("left"))
-    changed = {"text": F.col("left.text"), "n_chars": F.char_length("left.text").cast("long")}
-    return cleaned.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    """Documents without lines that repeat another; ``n_chars`` follows the text.  NULL and empty texts stay."""
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return lines.dedup_lines(docs).select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every near-duplicate group."""
+    """One document of every near-duplicate group; texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; those without words are taken like the others of their source."""
     return mixing.mixed_documents(docs)
 
 
