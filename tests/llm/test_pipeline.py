@@ -51,7 +51,8 @@ def test_stages_follow_each_other(spark, docs):
             lengths = kept.select(F.char_length("text").alias("length"), "n_chars").collect()
             assert all(r.length == r.n_chars for r in lengths)
         if name == "SimHash near-dedup":
-            # The copies' lines went before, so at most one empty text is left of them.
-            assert [r.text for r in kept.where("doc_id >= 2000").collect()] in ([], [""])
+            # The copies lost all lines of five words or more before, and at most one of them is left.
+            copies = [r.text for r in kept.where("doc_id >= 2000").collect()]
+            assert len(copies) <= 1 and all(len(line.split()) < 5 for text in copies for line in text.split("\n"))
     tokens = corpus_pipeline.encode(spark, kept, "")
     assert tokens.count() == kept.count() > 0
