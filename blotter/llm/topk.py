@@ -135,12 +135,15 @@ class ThresholdSearch:
         self.queries, self.query_blocks = _blocks(asked, block_queries, lists)
 
     def cells(self) -> DataFrame:
-        """Every block of every list beside every block of queries."""
+        """Every block of every list beside every block of queries.
+
+        Queries are repeated for each block, more than Spark foresees, so they are merged and never pass the driver.
+        """
         numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         queries = self.queries.select(
             "dim", "list", F.col("block").alias("query_block"), F.col("nodes").alias("queries"), F.col("parts").alias("asked")
         ).withColumn("block", numbers(self.blocks))
-        return self.vectors.withColumn("query_block", numbers(self.query_blocks)).join(queries, list(CELL))
+        return self.vectors.withColumn("query_block", numbers(self.query_blocks)).join(queries.hint("merge"), list(CELL))
 
     def highest_parts(self) -> DataFrame:
         """First phase: the highest parts of every list for every query, as many from each block."""
@@ -174,7 +177,7 @@ class ThresholdSearch:
         ).agg(F.collect_list(F.struct("query", "node")).alias("w")).select(
             *CELL, F.col("w.query").alias("wanted_queries"), F.col("w.node").alias("wanted_nodes")
         )
-        found = self.cells().join(wanted, list(CELL)).groupBy(*CELL).applyInPandas(_looked_up, PARTS)
+        found = self.cells().join(wanted.hint("merge"), list(CELL)).groupBy(*CELL).applyInPandas(_looked_up, PARTS)
         pair = ["dim", "query", "node"]
         return known.select(*pair, "score").union(found.select(*pair, "part")).groupBy(*pair).agg(F.sum("score").alias("score"))
 
@@ -220,14 +223,14 @@ def highest_products(
         ),
         "nodes",
     )
-    queries = stored(vectors.where(is_query).join(nodes.select("vector", "node"), "vector").select("vec_id", F.col("node").alias("query")), "queries")
+    queries = stored(vectors.where(is_query).join(nodes.select("vector", "node").hint("merge"), "vector").select("vec_id", F.col("node").alias("query")), "queries")
     asked = nodes.join(queries.select(F.col("query").alias("node")).distinct(), "node", "left_semi")
     best = ThresholdSearch(nodes, asked, wanted + 1, lists, block_vectors, block_queries).best()
     # A node's answer is sorted once for all queries with its vector.
-    ids = best.join(nodes.select("node", "ids"), "node").groupBy("query").agg(
+    ids = best.join(nodes.select("node", "ids").hint("merge"), "node").groupBy("query").agg(
         F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.col("score")).alias("below"), i.alias("vec_id"))))).alias("found")
     ).select("query", F.slice(F.sort_array("found"), 1, wanted + 1).alias("found"))
     others = F.slice(F.filter("found", lambda f: f.vec_id != F.col("query_id")), 1, wanted)
-    return queries.withColumnRenamed("vec_id", "query_id").join(ids, "query").select("query_id", F.posexplode(others).alias("at", "f")).select(
+    return queries.withColumnRenamed("vec_id", "query_id").join(ids.hint("merge"), "query").select("query_id", F.posexplode(others).alias("at", "f")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "f.vec_id", (-F.col("f.below")).alias("score")
     )

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from blotter.llm.topk import highest_products
+from blotter.llm.topk import ThresholdSearch, highest_products
 
 SCHEMA = "vec_id long, embedding array<float>, node string"
 
@@ -45,3 +45,11 @@ def test_all_products(spark):
 def test_few_rows(spark):
     check(spark, [(0, [0.5, -0.5], "a"), (1, [0.25, 0.5], "a"), (2, [-0.5, 0.5], "a"), (20, [0.5, -0.5], "a")], 20, 20)
     assert highest_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_queries_never_pass_the_driver(spark, capsys):
+    nodes = spark.createDataFrame([(i, [i, -i]) for i in range(40)], "node long, vector array<int>")
+    search = ThresholdSearch(nodes, nodes.where("node < 8"), 3, 2, 10, 4)
+    search.cells().explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
