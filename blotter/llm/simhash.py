@@ -5,6 +5,10 @@ would need, so that of two fingerprints within ``2`` bits one half differs in
 at most one bit.  Each half is indexed 32 times with one bit left out; equal
 signatures are joined and the distance is verified.  Only distinct
 fingerprints are indexed, so copies cost nothing here.
+
+Spark cannot foresee how many rows an exploded column gives and would send such
+tables whole through the driver.  Joins of tables that grow with the documents
+are therefore marked to be merged.
 """
 
 from __future__ import annotations
@@ -84,7 +88,7 @@ def _links_in_crowds(crowded: DataFrame) -> DataFrame:
     )
     smallest = masked.groupBy("bits", "value").agg(F.min("fp").alias("a"), F.max("fp").alias("z"))
     shared = smallest.where("a < z").select("bits", "value", "a")
-    return masked.join(shared, ["bits", "value"]).where("fp > a").select("a", F.col("fp").alias("b"))
+    return masked.join(shared.hint("merge"), ["bits", "value"]).where("fp > a").select("a", F.col("fp").alias("b"))
 
 
 def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -98,11 +102,11 @@ def near_links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = _signatures(prints.repartition(spread, "fp"))
     sizes = keyed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(keyed.join(sizes, "signature"), "signatures")
+    shared = stored(keyed.join(sizes.hint("merge"), "signature"), "signatures")
     few = shared.where(F.col("n") <= crowd)
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
     pairs = few.select("signature", F.col("fp").alias("a")).join(
-        few.select("signature", F.col("fp").alias("b")), "signature"
+        few.select("signature", F.col("fp").alias("b")).hint("merge"), "signature"
     ).where((F.col("a") < F.col("b")) & near).select("a", "b")
     return pairs.union(_links_in_crowds(shared.where(F.col("n") > crowd).select("fp").distinct()))
 
@@ -111,7 +115,7 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
     """``(fp, group)`` for every distinct ``fp`` of ``prints``: fingerprints linked directly or in chains."""
     prints = prints.select("fp").distinct()
     linked = connected_components(near_links(prints)).withColumnRenamed("node", "fp")
-    return prints.join(linked, "fp", "left").select("fp", F.coalesce("component", "fp").alias("group"))
+    return prints.join(linked.hint("merge"), "fp", "left").select("fp", F.coalesce("component", "fp").alias("group"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -122,9 +126,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     """
     known = stored(docs.select("doc_id", fingerprints(shingle_words)("text").alias("fp")), "fingerprints")
     smallest = known.groupBy("fp").agg(F.min("doc_id").alias("smallest"))
-    groups = stored(fingerprint_groups(known).join(smallest, "fp"), "groups")
+    groups = stored(fingerprint_groups(known).join(smallest.hint("merge"), "fp"), "groups")
     named = groups.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    return known.join(groups.join(named, "group").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return known.join(groups.join(named.hint("merge"), "group").select("fp", "component_id").hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -6,8 +6,9 @@ import random
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
-from blotter.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_groups, near_duplicate_groups
+from blotter.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_groups, near_duplicate_groups, near_links
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -62,3 +63,9 @@ def test_one_of_each_group_stays(odd_docs, no_docs):
     left = drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns and left.count() == len(set(groups.values()))
     assert drop_near_duplicates(no_docs).count() == 0 and near_duplicate_groups(no_docs).count() == 0
+
+
+def test_signatures_never_pass_the_driver(spark, capsys):
+    near_links(spark.range(200).select(F.xxhash64("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
