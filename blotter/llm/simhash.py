@@ -142,5 +142,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     )
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     best = rows.groupBy("fp").agg(F.min(first).alias("best"))
-    kept = fingerprint_groups(rows).join(best, "fp").groupBy("group").agg(F.min("best").alias("best")).select("best.place")
+    kept = fingerprint_groups(rows).join(best.hint("merge"), "fp").groupBy("group").agg(F.min("best").alias("best")).select("best.place")
     return rows.join(kept, "place", "left_semi").select("row.*")
