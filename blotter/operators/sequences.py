@@ -3,12 +3,14 @@
 Incidents stream by in order of time.  For every category the latest incident is
 remembered, and for every pair the latest start of one followed by the other:
 that is all it takes to tell which patterns the next incident completes, so
-memory depends on the number of categories only.  Blocks are split by year.
+memory depends on the number of categories only, however busy a block is.  Tasks
+add up their blocks, so only counts of patterns are shuffled after that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pandas as pd
@@ -22,11 +24,13 @@ WITHIN_HOURS = 8760
 #: A pattern is shown if at least one in so many blocks has it.
 ONE_IN = 10_000
 PATTERN = ("first_type", "second_type", "third_type")
-PATTERNS = "block string, first_type string, second_type string, third_type string"
+PATTERNS = "first_type string, second_type string, third_type string, n_blocks long"
+#: Patterns whose blocks a task counts before it passes them on.
+COUNTED_AT_ONCE = 200_000
 
 
-def patterns(events: list[tuple[int, str, bool]] | Iterator, within: int) -> set[tuple]:
-    """All patterns of one to three categories in ``(time, category, may_start)``, ordered by time.
+def patterns(events: Iterable[tuple[int, str]], within: int) -> set[tuple]:
+    """All patterns of one to three categories in ``(time, category)``, ordered by time.
 
     Times rise strictly along a pattern, by at most ``within`` in all.
     """
@@ -34,29 +38,33 @@ def patterns(events: list[tuple[int, str, bool]] | Iterator, within: int) -> set
     latest: dict[str, int] = {}
     pairs: dict[tuple[str, str], int] = {}
     for time, together in groupby(events, key=lambda e: e[0]):
-        now = {category: starts for _, category, starts in together}
+        now = {category for _, category in together}
         longer = [pair for pair, start in pairs.items() if time - start <= within]
         begun = [(category, start) for category, start in latest.items() if time - start <= within]
         for category in now:
+            found.add((category, None, None))
             found.update((*pair, category) for pair in longer)
             found.update((first, category, None) for first, _ in begun)
             pairs.update(((first, category), start) for first, start in begun)
-        starting = [category for category, starts in now.items() if starts]
-        found.update((category, None, None) for category in starting)
-        latest.update(dict.fromkeys(starting, time))
+        latest.update(dict.fromkeys(now, time))
     return found
 
 
-def _patterns_of_blocks(within: int):
+def _blocks_by_pattern(within: int):
+    """A function that counts the blocks of every pattern; all blocks with a name count under a pattern without categories."""
+
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-        part: list[tuple] = []
-        for (block, _), own in groupby(rows, key=lambda r: r[:2]):
-            part += [(block, *pattern) for pattern in patterns((r[2:] for r in own), within)]
-            if len(part) > 20_000:
-                yield pd.DataFrame(part, columns=["block", *PATTERN])
-                part = []
-        yield pd.DataFrame(part, columns=["block", *PATTERN], dtype=object)
+        table = lambda counts: pd.DataFrame([(*pattern, n) for pattern, n in counts.items()], columns=[*PATTERN, "n_blocks"])
+        counts: Counter = Counter()
+        for block, own in groupby(rows, key=lambda r: r[0]):
+            counts.update(patterns((r[1:] for r in own), within))
+            counts[None, None, None] += block is not None
+            if len(counts) > COUNTED_AT_ONCE:
+                yield table(counts)
+                counts.clear()
+        if counts:
+            yield table(counts)
 
     return read
 
@@ -69,14 +77,11 @@ def offence_sequences_per_block(clean: DataFrame, within_hours: int = WITHIN_HOU
     """
     within = within_hours * 3600
     at = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', ts)")
-    moments = timed_incidents(clean).where(F.col("primary_type").isNotNull()).select("block", at.alias("at"), "primary_type").distinct()
-    # Patterns that start in one period end in it or the next.
-    period = F.floor(F.col("at") / within)
-    events = moments.select("block", F.explode(F.array(period, period - 1)).alias("period"), "at", "primary_type").withColumn("starts", period == F.col("period"))
-    ordered = events.repartition("block", "period").sortWithinPartitions("block", "period", "at")
-    found = ordered.mapInPandas(_patterns_of_blocks(within), PATTERNS).distinct()
-    counts = stored(found.groupBy(*PATTERN).agg(F.count(F.lit(1)).alias("n_blocks")), "pattern-counts")
-    blocks = moments.select(F.countDistinct("block")).scalar()
+    moments = timed_incidents(clean).where(F.col("primary_type").isNotNull()).select("block", at.alias("at"), "primary_type")
+    ordered = moments.repartition("block").sortWithinPartitions("block", "at")
+    found = ordered.mapInPandas(_blocks_by_pattern(within), PATTERNS)
+    counts = stored(found.groupBy(*PATTERN).agg(F.sum("n_blocks").alias("n_blocks")), "pattern-counts")
+    blocks = F.coalesce(counts.where(F.col("first_type").isNull()).select("n_blocks").scalar(), F.lit(0))
     second, third = F.col("second_type"), F.col("third_type")
     shown = counts.where(second.isNotNull() & (F.col("n_blocks") * one_in >= blocks)).withColumn("before", F.when(third.isNotNull(), second))
     shorter = counts.where(third.isNull()).select("first_type", second.alias("before"), F.col("n_blocks").alias("n_before"))
