@@ -86,11 +86,12 @@ def load_file(spark: SparkSession, path: str, areas: DataFrame, table_dir: str,
     """Clean one extract file into a new folder of the table, then record it in the ledger.
 
     Until the record is written, an earlier load of the file stays current.
+    One task reads a file and writes each of its years once, so rows are not shuffled.
     """
     key = file_key(path)
     source = f"{key}-{uuid.uuid4().hex}"
     clean = clean_incidents(read_incident_extracts(spark, path, csv_options), areas)
-    clean.hint("rebalance", F.col("year")).write.partitionBy("year").parquet(f"{_data_dir(table_dir)}/source={source}")
+    clean.write.partitionBy("year").parquet(f"{_data_dir(table_dir)}/source={source}")
     record = spark.createDataFrame([(key, path, source)], "file_key string, path string, source string").select(
         "file_key", "path", "source", F.current_timestamp().alias("loaded_at")
     )

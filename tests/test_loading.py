@@ -90,3 +90,17 @@ def test_full_run_command_line(spark, capsys):
     full_run.main([f"{extracts_dir}/*.csv", areas_dir, out, "--dedupe"])
     assert "arrest_ratio_per_year" in capsys.readouterr().out
     assert spark.read.parquet(f"{out}/{full_run.CLEAN_TABLE}").count() > 0
+
+
+def test_a_load_shuffles_no_rows(spark, tmp_path):
+    path, areas = tmp_path / "one.csv", tmp_path / "areas.csv"
+    path.write_text(",".join(extracts.INCIDENT_COLUMNS) + "\n" + ",".join("7" if c in ("id", "district", "community_area") else "2010" for c in extracts.INCIDENT_COLUMNS) + "\n")
+    areas.write_text(",".join(extracts.AREA_COLUMNS) + "\n" + ",".join("7" for _ in extracts.AREA_COLUMNS) + "\n")
+    lookup = extracts.read_area_lookup(spark, str(areas))
+    context = spark.sparkContext
+    context.setJobGroup("one load", "")
+    incremental.load_file(spark, str(path), lookup, str(tmp_path / "table"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("one load")]
+    assert len(jobs) > 1 and all(len(job.stageIds) == 1 for job in jobs)
+    assert len(list((tmp_path / "table").glob("data/source=*/year=2010/*.parquet"))) == 1
