@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from blotter.operators import density
 from blotter.operators.density import incident_density_clusters
 
 
@@ -25,8 +26,9 @@ def plain_clusters(points: dict[str, tuple[float, float]], reach: float, one_in:
     return {i: (cluster.get(i) or border(i), i in cluster) for i in points}
 
 
-@pytest.mark.parametrize("one_in", [15, 60, 400])
-def test_equals_plain_dbscan(spark, one_in):
+@pytest.mark.parametrize("one_in, compared", [(15, 100), (60, 100), (400, 100), (60, 1)])
+def test_equals_plain_dbscan(spark, monkeypatch, one_in, compared):
+    monkeypatch.setattr(density, "COMPARED", compared)  # with few comparisons allowed, cells are cut many times
     rng = random.Random(one_in)
     points = {}
     for i in range(900):
