@@ -68,10 +68,11 @@ def surge_alerts(instants: DataFrame, days: int = BASELINE_DAYS, deviations: int
 def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: float = NEAR_DISTANCE) -> DataFrame:
     """Per incident, ``n_prior``: earlier ones of its category within ``days`` days and ``distance`` grid units.
 
-    Places that had incidents of a category in one period of ``days`` days meet
-    those nearby of the same and the period before through a grid of cells.
-    The counts of a place's neighbours are then summed up along time, so many
-    incidents at one place cost a row each and never meet in pairs.
+    Cells of a grid over space and time hold the places of their own incidents.
+    An incident is copied to every cell where it may count for one, and meets
+    the places there.  All that is near a place is then in one task, which
+    counts it along time, so pairs are never shuffled and many incidents at one
+    place cost a row each.
     """
     seconds = days * 86_400
     located = clean.where(F.col("id").isNotNull()).select(
@@ -79,25 +80,33 @@ def near_repeat_incidents(clean: DataFrame, days: int = NEAR_DAYS, distance: flo
     ).dropna().dropDuplicates(["id"])
     at = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', ts)")
     incidents = stored(located.withColumn("at", at), "located-incidents")
-    moments = incidents.groupBy("primary_type", "x", "y", "at").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "period", F.floor(F.col("at") / seconds)
+    # The wider the cells, the fewer copies of an incident, but the more places it meets in vain.
+    period = lambda shift=0: F.floor((F.col("at") + shift) / (2 * seconds))
+    cell = lambda c, shift=0: F.floor((F.col(c) + shift) / (4 * distance))
+    own = {"period": period(), "cell_x": cell("x"), "cell_y": cell("y")}
+    touched = {
+        "period": F.sequence(period(), period(seconds)),
+        "cell_x": F.sequence(cell("x", -distance), cell("x", distance)),
+        "cell_y": F.sequence(cell("y", -distance), cell("y", distance)),
+    }
+    key = ["primary_type", *own]
+    places = incidents.withColumns(own).repartition(*key).groupBy(*key, F.col("x").alias("place_x"), F.col("y").alias("place_y")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last")
     )
-    # Cells are twice as wide as the distance, so the surroundings of a place lie in two by two of them at most.
-    cell = lambda c, shift=0: F.floor((F.col(c) + shift) / (2 * distance))
-    touched = lambda c: F.explode(F.sequence(cell(c, -distance), cell(c, distance)))
-    places = moments.select("primary_type", "period", "x", "y").distinct()
-    own = places.select("*", cell("x").alias("cell_x"), cell("y").alias("cell_y"))
-    around = places.select("*", touched("x").alias("cell_x")).select("*", touched("y").alias("cell_y")).select(
-        "primary_type", F.explode(F.array("period", F.col("period") + 1)).alias("period"), F.col("period").alias("near_period"),
-        F.col("x").alias("near_x"), F.col("y").alias("near_y"), "cell_x", "cell_y",
+    copies = incidents
+    for name, cells in touched.items():
+        copies = copies.withColumn(name, F.explode(cells))
+    # Only the copy in an incident's own cell can become a row of the result.
+    is_own = (F.col("period") == own["period"]) & (F.col("cell_x") == own["cell_x"]) & (F.col("cell_y") == own["cell_y"])
+    copies = copies.select(*key, "x", "y", "at", F.when(is_own, F.col("id")).alias("id"), F.when(is_own, F.col("ts")).alias("ts"))
+    dx, dy = F.col("x") - F.col("place_x"), F.col("y") - F.col("place_y")
+    near = copies.join(places.hint("merge"), key).where(
+        (dx * dx + dy * dy <= distance * distance) & F.col("at").between(F.col("first") - seconds, F.col("last"))
     )
-    dx, dy = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
-    near = own.join(around, ["primary_type", "period", "cell_x", "cell_y"]).where(dx * dx + dy * dy <= distance * distance)
-    counts = moments.select("primary_type", F.col("period").alias("near_period"), F.col("x").alias("near_x"), F.col("y").alias("near_y"), "at", "n")
-    place = ["primary_type", "x", "y"]
-    earlier = Window.partitionBy(*place, "period").orderBy("at").rangeBetween(-seconds, -1)
-    is_own = (F.col("near_x") == F.col("x")) & (F.col("near_y") == F.col("y")) & (F.col("near_period") == F.col("period"))
-    prior = near.join(counts, ["primary_type", "near_period", "near_x", "near_y"]).select(
-        *place, "at", is_own.alias("is_own"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_prior")
-    ).where("is_own")
-    return incidents.join(prior, [*place, "at"]).select("id", "primary_type", "ts", "n_prior")
+    at_place = F.col("id").isNotNull() & (F.col("x") == F.col("place_x")) & (F.col("y") == F.col("place_y"))
+    # The difference of two running counts takes the same time however many incidents a span of days holds.
+    along = Window.partitionBy(*key, "place_x", "place_y").orderBy("at")
+    until = lambda end: F.count(F.lit(1)).over(along.rangeBetween(Window.unboundedPreceding, end))
+    return near.select(
+        "id", "primary_type", "ts", at_place.alias("at_place"), (until(-1) - until(-seconds - 1)).alias("n_prior")
+    ).where("at_place").select("id", "primary_type", "ts", "n_prior")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -73,6 +74,33 @@ def test_near_repeats(spark):
     assert {r.id: r.n_prior for r in near_repeat_incidents(clean).collect()} == {"a": 0, "b": 2, "c": 1, "d": 0, "e": 0, "f": 0}
 
 
+INCIDENTS = "id string, primary_type string, ts timestamp_ntz, x_coordinate string, y_coordinate string"
+
+
+def test_near_repeats_across_cells(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2010, 1, 15)
+    rows = [
+        (str(i), rng.choice(("THEFT", "ARSON")), start + dt.timedelta(hours=rng.randrange(2400)), str(250 * rng.randrange(-20, 20)), str(250 * rng.randrange(-8, 8)))
+        for i in range(600)
+    ]
+    rows += [(f"busy {i}", "THEFT", start + dt.timedelta(hours=i // 2), "0", "-0.0") for i in range(200)]
+    near = lambda a, b: (
+        a[1] == b[1] and dt.timedelta() < a[2] - b[2] <= dt.timedelta(days=14)
+        and (float(a[3]) - float(b[3])) ** 2 + (float(a[4]) - float(b[4])) ** 2 <= 1000**2
+    )
+    odd = [(None, *rows[0][1:]), ("no type", None, *rows[0][2:]), ("no x", *rows[0][1:3], None, "0"), ("blank y", *rows[0][1:4], ""), rows[1], rows[1]]
+    got = near_repeat_incidents(spark.createDataFrame(rows + odd, INCIDENTS)).collect()
+    assert sorted(map(tuple, got)) == sorted((*a[:3], sum(near(a, b) for b in rows)) for a in rows)
+    assert near_repeat_incidents(spark.createDataFrame([], INCIDENTS)).collect() == []
+
+
+def test_near_pairs_are_not_shuffled(spark, capsys):
+    near_repeat_incidents(spark.createDataFrame([("a", "THEFT", dt.datetime(2010, 1, 15), "0", "0")], INCIDENTS)).explain()
+    above, join, below = capsys.readouterr().out.partition("SortMergeJoin")
+    assert "Window" in above and join and "Exchange" not in above and below.count("Exchange") == 2
+
+
 def test_surge_must_exceed_the_limit(spark):
     first = dt.datetime(2010, 1, 1, 12)
     count = lambda quiet, last: [(7, first + dt.timedelta(days=d)) for d in range(28) for _ in range(quiet[d % 2])] + [(7, first + dt.timedelta(days=28))] * last
