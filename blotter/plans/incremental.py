@@ -117,8 +117,7 @@ def load_extracts(spark: SparkSession, files: Sequence[str], areas: DataFrame, t
 def clean_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The loaded clean table: rows of the newest finished load of every file, with ``schema``'s columns.
 
-    The join to the ledger is on the folder's partition value, so folders of
-    stopped and replaced loads need not be read.
+    The ledger names the folder of each, and only these folders are read.
     """
     data = _data_dir(table_dir)
     if not _exists(spark, data):
@@ -126,4 +125,4 @@ def clean_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Da
     current = loaded_files(spark, table_dir).groupBy("file_key").agg(F.max_by("source", F.struct("loaded_at", "source")).alias("source"))
     stored_schema = T.StructType([*schema.fields, T.StructField("source", T.StringType())])
     rows = spark.read.schema(stored_schema).option("basePath", data).parquet(data)
-    return rows.join(current.select("source"), "source").select(*schema.names)
+    return rows.where(F.col("source").isin([r.source for r in current.collect()])).select(*schema.names)

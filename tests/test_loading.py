@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.operators import reports
 from blotter.operators.cleaning import clean_incidents
@@ -104,3 +106,18 @@ def test_a_load_shuffles_no_rows(spark, tmp_path):
     jobs = [context.statusTracker().getJobInfo(i) for i in context.statusTracker().getJobIdsForGroup("one load")]
     assert len(jobs) > 1 and all(len(job.stageIds) == 1 for job in jobs)
     assert len(list((tmp_path / "table").glob("data/source=*/year=2010/*.parquet"))) == 1
+
+
+def test_only_current_folders_are_read(spark, tmp_path):
+    schema = "id string, year int"
+    table = tmp_path / "table"
+    record = "file_key string, path string, source string, loaded_at timestamp"
+    for day, source in enumerate(("first-old", "first-new", "second"), 1):
+        spark.createDataFrame([(source, 2010)], schema).write.partitionBy("year").parquet(str(table / f"data/source={source}"))
+        spark.createDataFrame([(source[:5], "", source, dt.datetime(2015, 1, day))], record).write.json(str(table / f"loaded/{source}"))
+    # Made up for this test: files that cannot be read, of a stopped load and of a replaced one.
+    for source in ("stopped", "first-old"):
+        (table / f"data/source={source}/year=2010").mkdir(parents=True, exist_ok=True)
+        (table / f"data/source={source}/year=2010/part-broken.parquet").write_bytes(b"PAR1 broken PAR1")
+    rows = lambda: sorted(map(tuple, incremental.clean_table(spark, str(table), T.StructType.fromDDL(schema)).collect()))
+    assert rows() == [("first-new", 2010), ("second", 2010)]
