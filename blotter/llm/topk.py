op11_highest_inner_products: look parts up where the vectors are

Symptom: From 10,256 to 51,282 vectors, the CPU seconds of op11_highest_inner_products grew with a power of 1.83 and the shuffled data with 1.41.
Evidence: Every part from a query's share on left its task as a row: 3.6 million of them on 0.02 GB. Nearly all of these vectors then had another part to be looked up, which shuffled them out, back and together again.
Fix: All lists of a block of vectors are stored in one row. The task that finds a vector by a high part looks its other parts up on the spot, and returns only exact scores that reach the cutoff. The three phases and their thresholds are the same.
Effect: at 0.6 GB of input CPU 348 -> 214 s, shuffle 0.73 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.07 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 151 -> 103 MB; at 6 GB of input CPU 6445 -> 1722 s, shuffle 38.06 -> 6.32 GB, spill 4.42 -> 0.00 GB, read 10.39 -> 0.70 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 1510 -> 176 MB; with hot keys, at 0.6 GB of input CPU 401 -> 247 s, shuffle 0.61 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 103 MB.

@@ -5,10 +5,11 @@ one part per list.  First every list gives some of each query's highest
 parts, every block of it an equal number.  The exact scores of those vectors
 give a cutoff that the answer must reach, and a vector that reaches it has a part of at least an equal share in some list.
 Second, every list gives all parts from that share on.  Third, the parts still
-unknown are looked up for the candidates that can yet be among the best.
+unknown of these vectors are looked up in the other lists.
 
-Lists are stored in blocks of vectors, queries in blocks of their own; a task
-multiplies one block with another.  Only parts above a query's share leave it.
+All lists of a block of vectors are stored together, queries in blocks of their
+own; a task multiplies one block with another.  It looks parts up on the spot,
+so only exact scores leave it, and in the end only those that reach the cutoff.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ BLOCK_VECTORS = BLOCK_QUERIES = 4_096
 ROWS_AT_ONCE = 256
 #: Components are whole numbers below this, either way.
 LARGEST = 1 << 31
-CELL = ("dim", "list", "block", "query_block")
-BLOCKS = "dim int, block int, list int, nodes array<long>, parts binary"
-PARTS = "dim int, query long, node long, list int, part long"
+CELL = ("dim", "block", "query_block")
+BLOCKS = "dim int, block int, nodes array<long>, parts array<binary>"
+SCORES = "dim int, query long, node long, score long"
 
 
 def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
@@ -44,7 +45,7 @@ def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame, per_block: int, lists: int) -> tuple[DataFrame, int]:
-    """Vectors packed by length and block, a row for each list, and the number of blocks."""
+    """Vectors packed by length and block, their parts list by list, and the number of blocks."""
     count = max(1, -(-nodes.count() // per_block))
 
     def pack(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
@@ -53,7 +54,7 @@ def _blocks(nodes: DataFrame, per_block: int, lists: int) -> tuple[DataFrame, in
         matrix = np.zeros((len(own), 0), np.int32) if dim == 0 else np.stack(own["vector"].to_numpy()).astype(np.int32)
         parts = np.array_split(matrix, lists, axis=1)
         ids = own["node"].tolist()
-        return pd.DataFrame([(dim, block, i, ids, part.tobytes()) for i, part in enumerate(parts)], columns=["dim", "block", "list", "nodes", "parts"])
+        return pd.DataFrame([(dim, block, ids, [part.tobytes() for part in parts])], columns=["dim", "block", "nodes", "parts"])
 
     dealt = nodes.select(F.size("vector").alias("dim"), _block_of("node", count).alias("block"), "node", "vector")
     return stored(dealt.groupBy("dim", "block").applyInPandas(pack, BLOCKS), "vector-blocks"), count
@@ -63,38 +64,48 @@ def _block_of(node: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(blocks)).cast("int")
 
 
+def _exact_type(parts: np.ndarray, asked: np.ndarray) -> type:
+    """A type in which whole numbers up to the largest possible sum are exact."""
+    bound = parts.shape[1] * max(1, *(int(np.abs(x.astype(np.int64)).max(initial=0)) for x in (parts, asked))) ** 2
+    return np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+
+
 class _Cell:
-    """One block of a list's parts beside one block of queries."""
+    """One block of vectors beside one block of queries, both cut into the same lists."""
 
     def __init__(self, rows: pd.DataFrame):
         self.row = rows.iloc[0]
         self.nodes, self.queries = (np.asarray(self.row[c], np.int64) for c in ("nodes", "queries"))
-        self.parts = np.frombuffer(self.row["parts"], np.int32).reshape(len(self.nodes), -1)
-        self.asked = np.frombuffer(self.row["asked"], np.int32).reshape(len(self.queries), -1)
-        # Whole numbers up to the largest possible sum are exact in this type.
-        bound = self.parts.shape[1] * max(1, *(int(np.abs(x.astype(np.int64)).max(initial=0)) for x in (self.parts, self.asked))) ** 2
-        self.type = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+        matrices = lambda column, ids: [np.frombuffer(part, np.int32).reshape(len(ids), -1) for part in self.row[column]]
+        self.parts, self.asked = matrices("parts", self.nodes), matrices("asked", self.queries)
 
     def products(self):
-        """Number of the first query and the products with all vectors, for a few queries at a time."""
-        across = self.parts.T.astype(self.type)
+        """Number of the first query and its products with all vectors in each list, for a few queries at a time."""
+        across = [parts.T.astype(_exact_type(parts, asked)) for parts, asked in zip(self.parts, self.asked)]
         for start in range(0, len(self.queries), ROWS_AT_ONCE):
-            yield start, self.asked[start : start + ROWS_AT_ONCE].astype(self.type) @ across
+            yield start, [asked[start : start + ROWS_AT_ONCE].astype(a.dtype) @ a for asked, a in zip(self.asked, across)]
 
-    def found(self, query: np.ndarray, node: np.ndarray, part: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({
-            "dim": self.row["dim"], "query": self.queries[query], "node": self.nodes[node], "list": self.row["list"], "part": part.astype(np.int64),
-        })
+    def scores(self, start: int, products: list[np.ndarray], taken: np.ndarray, cutoffs: np.ndarray | None = None) -> pd.DataFrame:
+        """Exact scores of the ``taken`` vectors that reach their query's cutoff: the sum of their parts in all lists."""
+        query, node = np.nonzero(taken)
+        parts = [p[query, node] for p in products]
+        score = sum(p.astype(np.int64) for p in parts)
+        if any(p.dtype == np.int64 for p in parts) and np.abs(sum(p.astype(np.float64) for p in parts)).max(initial=0) >= 1 << 63:
+            raise OverflowError("an inner product has more than 64 bits")
+        query += start
+        high = slice(None) if cutoffs is None else score >= cutoffs[query]
+        return pd.DataFrame({"dim": self.row["dim"], "query": self.queries[query[high]], "node": self.nodes[node[high]], "score": score[high]})
 
 
 def _highest_parts(share: int):
     def highest(rows: pd.DataFrame) -> pd.DataFrame:
         cell, out = _Cell(rows), []
+        few = min(share, len(cell.nodes))
         for start, products in cell.products():
-            few = min(share, products.shape[1])
-            best = np.argpartition(-products, few - 1, axis=1)[:, :few]
-            query = np.repeat(np.arange(start, start + len(products)), few)
-            out.append(cell.found(query, best.ravel(), np.take_along_axis(products, best, 1).ravel()))
+            taken = np.zeros(products[0].shape, bool)
+            for part in products:
+                np.put_along_axis(taken, np.argpartition(-part, few - 1, axis=1)[:, :few], True, axis=1)
+            out.append(cell.scores(start, products, taken))
         return pd.concat(out)
 
     return highest
@@ -104,28 +115,18 @@ def _parts_from_share(lists: int):
     def above(rows: pd.DataFrame) -> pd.DataFrame:
         cell, out = _Cell(rows), []
         # Queries without a cutoff take every part.
-        least = np.full(len(cell.queries), np.iinfo(np.int64).min)
+        cutoffs, shares = np.full((2, len(cell.queries)), np.iinfo(np.int64).min)
         if cell.row["cut_queries"] is not None:
-            least[np.searchsorted(cell.queries, cell.row["cut_queries"])] = -(-np.asarray(cell.row["cutoffs"], np.int64) // lists)
+            known, at = np.asarray(cell.row["cutoffs"], np.int64), np.searchsorted(cell.queries, cell.row["cut_queries"])
+            cutoffs[at], shares[at] = known, -(-known // lists)
         for start, products in cell.products():
-            query, node = np.nonzero(products >= least[start : start + len(products), None])
-            out.append(cell.found(query + start, node, products[query, node]))
+            share = shares[start : start + ROWS_AT_ONCE, None]
+            out.append(cell.scores(start, products, np.any([part >= share for part in products], axis=0), cutoffs))
         return pd.concat(out)
 
     return above
 
 
-def _looked_up(rows: pd.DataFrame) -> pd.DataFrame:
-    cell = _Cell(rows)
-    query = np.searchsorted(cell.queries, cell.row["wanted_queries"])
-    node = np.searchsorted(cell.nodes, cell.row["wanted_nodes"])
-    part = np.zeros(len(query), np.int64)
-    for start in range(0, len(query), 100_000):
-        some = slice(start, start + 100_000)
-        part[some] = np.einsum("ij,ij->i", cell.asked[query[some]].astype(np.int64), cell.parts[node[some]].astype(np.int64))
-    return cell.found(query, node, part)
-
-
 class ThresholdSearch:
     """The three phases over stored blocks of ``nodes(node, vector)`` and of those among them that are ``asked``."""
 
@@ -134,70 +135,41 @@ class ThresholdSearch:
         self.vectors, self.blocks = _blocks(nodes, block_vectors, lists)
         self.queries, self.query_blocks = _blocks(asked, block_queries, lists)
 
-    def cells(self) -> DataFrame:
-        """Every block of every list beside every block of queries.
+    def cells(self, queries: DataFrame | None = None) -> DataFrame:
+        """Every block of vectors beside every block of ``queries``, by default those asked.
 
         Queries are repeated for each block, more than Spark foresees, so they are merged and never pass the driver.
         """
         numbers = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        queries = self.queries.select(
-            "dim", "list", F.col("block").alias("query_block"), F.col("nodes").alias("queries"), F.col("parts").alias("asked")
-        ).withColumn("block", numbers(self.blocks))
-        return self.vectors.withColumn("query_block", numbers(self.query_blocks)).join(queries.hint("merge"), list(CELL))
+        queries = self.queries if queries is None else queries
+        asked = queries.withColumnsRenamed({"block": "query_block", "nodes": "queries", "parts": "asked"}).withColumn("block", numbers(self.blocks))
+        return self.vectors.withColumn("query_block", numbers(self.query_blocks)).join(asked.hint("merge"), list(CELL))
 
     def highest_parts(self) -> DataFrame:
-        """First phase: the highest parts of every list for every query, as many from each block."""
+        """First phase: exact scores of the vectors with the highest parts of every list for every query, as many from each block."""
         share = -(-GATHERED * self.wanted // self.blocks)
-        return self.cells().groupBy(*CELL).applyInPandas(_highest_parts(share), PARTS)
+        return self.cells().groupBy(*CELL).applyInPandas(_highest_parts(share), SCORES)
 
     def cutoffs(self, scores: DataFrame) -> DataFrame:
         """``(dim, query, cutoff)``: the lowest of each query's wanted number of highest known scores."""
-        best = Window.partitionBy("query", "dim").orderBy(F.desc("score"), "node")
-        return scores.withColumn("place", F.row_number().over(best)).where(F.col("place") == self.wanted).select(
-            "dim", "query", F.col("score").alias("cutoff")
-        )
+        return self.ranked(scores).where(F.col("place") == self.wanted).select("dim", "query", F.col("score").alias("cutoff"))
 
     def parts_from_share(self, cutoffs: DataFrame) -> DataFrame:
-        """Second phase: every part that reaches an equal share of its query's cutoff."""
-        packed = cutoffs.groupBy("dim", _block_of("query", self.query_blocks).alias("query_block")).agg(
+        """Second and third phase: exact scores from the cutoff on, of vectors with a part that reaches an equal share of it."""
+        packed = cutoffs.groupBy("dim", _block_of("query", self.query_blocks).alias("block")).agg(
             F.collect_list(F.struct("query", "cutoff")).alias("c")
-        ).select("dim", "query_block", F.col("c.query").alias("cut_queries"), F.col("c.cutoff").alias("cutoffs"))
-        return self.cells().join(packed, ["dim", "query_block"], "left").groupBy(*CELL).applyInPandas(_parts_from_share(self.lists), PARTS)
-
-    def known(self, parts: DataFrame) -> DataFrame:
-        """Sum of the known parts of every candidate, and a bit for each list they come from."""
-        return parts.groupBy("dim", "query", "node").agg(F.sum("part").alias("score"), F.sum(F.expr("shiftleft(1L, list)")).alias("known"))
-
-    def complete(self, known: DataFrame) -> DataFrame:
-        """Third phase: exact scores of all candidates, their missing parts looked up."""
-        every = F.explode(F.sequence(F.lit(0), F.lit(self.lists - 1))).alias("list")
-        missing = known.where(F.bit_count("known") < self.lists).select("dim", "query", "node", "known", every).where("getbit(known, list) = 0")
-        wanted = missing.groupBy(
-            "dim", "list", _block_of("node", self.blocks).alias("block"), _block_of("query", self.query_blocks).alias("query_block")
-        ).agg(F.collect_list(F.struct("query", "node")).alias("w")).select(
-            *CELL, F.col("w.query").alias("wanted_queries"), F.col("w.node").alias("wanted_nodes")
-        )
-        found = self.cells().join(wanted.hint("merge"), list(CELL)).groupBy(*CELL).applyInPandas(_looked_up, PARTS)
-        pair = ["dim", "query", "node"]
-        return known.select(*pair, "score").union(found.select(*pair, "part")).groupBy(*pair).agg(F.sum("score").alias("score"))
+        ).select("dim", "block", F.col("c.query").alias("cut_queries"), F.col("c.cutoff").alias("cutoffs"))
+        queries = self.queries.join(packed.hint("merge"), ["dim", "block"], "left")
+        return self.cells(queries).groupBy(*CELL).applyInPandas(_parts_from_share(self.lists), SCORES)
+
+    def ranked(self, scores: DataFrame) -> DataFrame:
+        """``scores`` with their ``place`` among those of their query, ties to the smaller node."""
+        return scores.withColumn("place", F.row_number().over(Window.partitionBy("query", "dim").orderBy(F.desc("score"), "node")))
 
     def best(self) -> DataFrame:
         """``(query, node, score)`` of each query's highest scores, ties to the smaller node."""
-        gathered = stored(self.known(self.highest_parts()), "highest-parts")
-        cutoffs = stored(self.cutoffs(self.complete(gathered)), "cutoffs")
-        known = stored(self.known(self.parts_from_share(cutoffs)), "parts")
-        # Scores known in full raise the cutoff.  A missing part lies below its share of the first one.
-        raised = self.cutoffs(known.where(F.bit_count("known") == self.lists)).withColumnRenamed("cutoff", "raised")
-        missing = self.lists - F.bit_count("known")
-        most = F.col("score") * self.lists + missing * F.col("cutoff")
-        key = ["dim", "query"]
-        candidates = known.join(cutoffs, key, "left").join(raised, key, "left").where(
-            F.coalesce(most >= F.col("raised") * self.lists, F.lit(True))
-        ).select(*key, "node", "score", "known")
-        order = Window.partitionBy("query", "dim").orderBy(F.desc("score"), "node")
-        return self.complete(stored(candidates, "candidates")).withColumn("place", F.row_number().over(order)).where(
-            F.col("place") <= self.wanted
-        ).select("query", "node", "score")
+        cutoffs = stored(self.cutoffs(self.highest_parts()), "cutoffs")
+        return self.ranked(self.parts_from_share(cutoffs)).where(F.col("place") <= self.wanted).select("query", "node", "score")
 
 
 def highest_products(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm.topk import ThresholdSearch, highest_products
@@ -53,3 +54,21 @@ def test_queries_never_pass_the_driver(spark, capsys):
     search.cells().explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_scores_from_the_cutoff_on_leave_the_blocks(spark):
+    vectors = np.random.default_rng(5).integers(-50, 50, size=(300, 6))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<int>")
+    search = ThresholdSearch(nodes, nodes.where("node < 9"), 4, 2, 100, 5)
+    cutoffs = search.cutoffs(search.highest_parts())
+    least = {r["query"]: r.cutoff for r in cutoffs.collect()}
+    products = vectors @ vectors.T
+    assert least.keys() == set(range(9))
+    got = search.parts_from_share(cutoffs).collect()
+    assert sorted((r["query"], r.node, r.score) for r in got) == [(q, n, products[q, n]) for q in range(9) for n in range(300) if products[q, n] >= least[q]]
+
+
+def test_scores_beyond_64_bits_are_an_error(spark):
+    rows = [(i, [3.3e7] * 3, "large") for i in range(2)]
+    with pytest.raises(Exception, match="(?i)overflow"):
+        highest_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
